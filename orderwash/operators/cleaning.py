@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderwash.functions.similarity import token_sort
 from orderwash.operators.clustering import greedy_leaders
 from orderwash.operators.fuzzy import best_match, similar_pairs
+from orderwash.session import cut_lineage
 from orderwash.operators.relational import (
     conflicting_groups,
     group_mode,
@@ -25,9 +26,12 @@ from orderwash.operators.relational import (
     value_counts,
 )
 
-# Stricter cutoffs searched before the final one; see operators.fuzzy.best_match.
-CODE_TIERS = (85.0, 75.0)
-LABEL_TIERS = (85.0, 75.0)
+# Stricter cutoffs to search before the final one (see operators.fuzzy.best_match).
+# None by default: the values to match are the distinct unknown codes or rare
+# labels, few enough that one pass at the final cutoff costs less than the
+# extra jobs of a tiered search.
+CODE_TIERS: tuple[float, ...] = ()
+LABEL_TIERS: tuple[float, ...] = ()
 
 
 def master_codes(master: DataFrame, code: str = "PCODE", order: str = "ID") -> DataFrame:
@@ -194,7 +198,7 @@ def name_pairs(names: DataFrame, cutoff: float = 85.0) -> DataFrame:
     """Unordered pairs of distinct names with token-sort similarity >= cutoff."""
     ts = names.select(F.col("name").alias("lid"), token_sort(F.col("name")).alias("ls"))
     other = ts.select(F.col("lid").alias("rid"), F.col("ls").alias("rs"))
-    pairs = similar_pairs(ts, other, cutoff)
+    pairs = similar_pairs(ts, other, cutoff, ordered_self_join=True)
     return pairs.filter(F.col("lid") < F.col("rid")).select(
         F.col("lid").alias("name_a"), F.col("rid").alias("name_b"), "score"
     )
@@ -207,10 +211,10 @@ def cluster_names(records: DataFrame, col: str, order_by: Sequence[str | Column]
     Names are walked longest first, ties by first appearance; a name not yet
     claimed leads and claims every unclaimed name at similarity >= cutoff.
     """
-    names = distinct_names(records, col, order_by)
+    names = cut_lineage(distinct_names(records, col, order_by))
     nodes = names.select("name", F.struct(-F.length("name"), F.col("first")).alias("order"))
     edges = name_pairs(names, cutoff).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
-    return greedy_leaders(nodes, edges, node="name", order="order")
+    return cut_lineage(greedy_leaders(nodes, edges, node="name", order="order"))
 
 
 def invoice_winners(records: DataFrame, col: str, group: str, order_by: Sequence[str | Column]) -> DataFrame:
@@ -250,7 +254,9 @@ def unify_names(records: DataFrame, col: str, group: str, order_by: Sequence[str
     Adds ``_leader``; ``col`` holds the final name.
     """
     leaders = cluster_names(records, col, order_by, cutoff)
-    with_leader = apply_mapping(records.withColumn("_leader", F.col(col)), "_leader", leaders, "name", "leader")
+    with_leader = cut_lineage(
+        apply_mapping(records.withColumn("_leader", F.col(col)), "_leader", leaders, "name", "leader")
+    )
     renames = invoice_renames(with_leader, "_leader", group, order_by)
     out = apply_mapping(with_leader.withColumn(col, F.col("_leader")), col, renames, "name", "winner")
     return out

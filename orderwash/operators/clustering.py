@@ -32,9 +32,9 @@ def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order
     (the walk order); ``edges`` has columns ``a``, ``b`` naming similar nodes
     in either direction (self loops are ignored).
     """
-    keyed = nodes.select(F.col(node).alias("_n"), F.col(order).alias("_o"))
+    keyed = cut_lineage(nodes.select(F.col(node).alias("_n"), F.col(order).alias("_o")))
     e = edges.select(F.col("a").alias("_x"), F.col("b").alias("_y")).filter(F.col("_x") != F.col("_y"))
-    both = e.unionByName(e.select(F.col("_y").alias("_x"), F.col("_x").alias("_y"))).distinct()
+    both = cut_lineage(e.unionByName(e.select(F.col("_y").alias("_x"), F.col("_x").alias("_y"))).distinct())
     # For each node x, its earlier neighbours y.
     earlier = cut_lineage(
         both.join(keyed.withColumnRenamed("_n", "_x").withColumnRenamed("_o", "_ox"), "_x")

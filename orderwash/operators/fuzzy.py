@@ -89,11 +89,13 @@ def length_plan(left_lengths: Sequence[int], right_lengths: Sequence[int], cutof
             if k > min(la, lb):
                 continue
             d = la + lb - 2 * k
-            shorter, longer = (la, lb) if la <= lb else (lb, la)
-            if shorter >= d + 1:
-                seg_left = la <= lb
-            elif longer >= d + 1:
-                seg_left = la > lb
+            # Cut the longer string when it can be cut: longer segments are
+            # rarer substrings, so fewer candidates meet.  The pigeonhole
+            # argument holds for either string.
+            if max(la, lb) >= d + 1:
+                seg_left = la >= lb
+            elif min(la, lb) >= d + 1:
+                seg_left = la < lb
             else:
                 rows.append((la, lb, [], [], [], [], 1))
                 continue
@@ -110,33 +112,36 @@ def _distinct_lengths(df: DataFrame, col: str) -> list[int]:
     return [r[0] for r in df.select(F.length(col).alias("l")).distinct().collect()]
 
 
-def _emit(df: DataFrame, text: str, segs: str, wins: str, length_col: str) -> DataFrame:
-    """Join keys of one side: its own segments and its probe substrings."""
-    seg_rows = df.select(
-        "*", F.explode(segs).alias("_s")
-    ).select(
-        "_id", "la", "lb", F.col("_s.i").alias("_i"),
-        F.substring(F.col(text), F.col("_s.p") + 1, F.col("_s.len")).alias("_sub"),
+def _emit(df: DataFrame, segs: str, wins: str) -> tuple[DataFrame, DataFrame]:
+    """Join keys of one side: its own segments and its probe substrings, with id and text."""
+    seg_rows = df.select("_id", "_t", "la", "lb", F.explode(segs).alias("_s")).select(
+        "_id", "_t", "la", "lb", F.col("_s.i").alias("_i"),
+        F.substring(F.col("_t"), F.col("_s.p") + 1, F.col("_s.len")).alias("_sub"),
     )
-    win_rows = df.select("*", F.explode(wins).alias("_w")).select(
-        "_id", "la", "lb", F.col(text), F.col("_w.i").alias("_i"), F.col("_w.len").alias("_len"),
+    win_rows = df.select("_id", "_t", "la", "lb", F.explode(wins).alias("_w")).select(
+        "_id", "_t", "la", "lb", F.col("_w.i").alias("_i"), F.col("_w.len").alias("_len"),
         F.explode(F.sequence(F.col("_w.lo"), F.col("_w.hi"))).alias("_q"),
-    ).select("_id", "la", "lb", "_i", F.substring(F.col(text), F.col("_q") + 1, F.col("_len")).alias("_sub"))
+    ).select("_id", "_t", "la", "lb", "_i", F.substring(F.col("_t"), F.col("_q") + 1, F.col("_len")).alias("_sub"))
     return seg_rows, win_rows
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
                   left_id: str = "lid", left_text: str = "ls",
-                  right_id: str = "rid", right_text: str = "rs") -> DataFrame:
+                  right_id: str = "rid", right_text: str = "rs",
+                  ordered_self_join: bool = False) -> DataFrame:
     """All pairs ``(left_id, right_id, score)`` with similarity at least ``cutoff``.
 
     Ids must be unique on each side.  The texts are compared as given (apply
-    :func:`token_sort` first for token-sort similarity).
+    :func:`token_sort` first for token-sort similarity).  With
+    ``ordered_self_join`` (left and right being the same table) only pairs
+    with ``left_id < right_id`` are returned.
     """
     spark = left.sparkSession
     lefts = left.select(F.col(left_id).alias("_id"), F.col(left_text).alias("_t")).filter(F.col("_t").isNotNull())
     rights = right.select(F.col(right_id).alias("_id"), F.col(right_text).alias("_t")).filter(F.col("_t").isNotNull())
-    plan_rows = length_plan(_distinct_lengths(lefts, "_t"), _distinct_lengths(rights, "_t"), cutoff)
+    l_lengths = _distinct_lengths(lefts, "_t")
+    r_lengths = l_lengths if ordered_self_join else _distinct_lengths(rights, "_t")
+    plan_rows = length_plan(l_lengths, r_lengths, cutoff)
     empty = StructType([StructField(left_id, left.schema[left_id].dataType),
                         StructField(right_id, right.schema[right_id].dataType),
                         StructField("score", DoubleType())])
@@ -146,26 +151,26 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
 
     lp = lefts.withColumn("la", F.length("_t").cast("int")).join(plan, "la")
     rp = rights.withColumn("lb", F.length("_t").cast("int")).join(plan, "lb")
-
-    l_seg, l_win = _emit(lp.filter("whole = 0"), "_t", "left_segs", "left_wins", "la")
-    r_seg, r_win = _emit(rp.filter("whole = 0"), "_t", "right_segs", "right_wins", "lb")
+    l_seg, l_win = _emit(lp.filter("whole = 0"), "left_segs", "left_wins")
+    r_seg, r_win = _emit(rp.filter("whole = 0"), "right_segs", "right_wins")
     keys = ["la", "lb", "_i", "_sub"]
-    by_left = l_seg.withColumnRenamed("_id", "_lid").join(r_win.withColumnRenamed("_id", "_rid"), keys)
-    by_right = r_seg.withColumnRenamed("_id", "_rid").join(l_win.withColumnRenamed("_id", "_lid"), keys)
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        return df.withColumnRenamed("_id", tag + "id").withColumnRenamed("_t", tag + "t")
+
+    by_left = side(l_seg, "_l").join(side(r_win, "_r"), keys)
+    by_right = side(r_seg, "_r").join(side(l_win, "_l"), keys)
     # Length pairs too short to cut (only at very low cutoffs) meet on lengths alone.
-    whole = lp.filter("whole = 1").select(F.col("_id").alias("_lid"), "la", "lb").join(
-        rp.filter("whole = 1").select(F.col("_id").alias("_rid"), "la", "lb"), ["la", "lb"]
-    )
-    cands = (
-        by_left.select("_lid", "_rid")
-        .unionByName(by_right.select("_lid", "_rid"))
-        .unionByName(whole.select("_lid", "_rid"))
-        .distinct()
+    whole = side(lp.filter("whole = 1").select("_id", "_t", "la", "lb"), "_l").join(
+        side(rp.filter("whole = 1").select("_id", "_t", "la", "lb"), "_r"), ["la", "lb"]
     )
+    cols = ["_lid", "_lt", "_rid", "_rt"]
+    cands = by_left.select(*cols).unionByName(by_right.select(*cols)).unionByName(whole.select(*cols))
+    if ordered_self_join:
+        cands = cands.filter(F.col("_lid") < F.col("_rid"))
+    cands = cands.dropDuplicates(["_lid", "_rid"])
     scored = (
-        cands.join(lefts.withColumnRenamed("_id", "_lid").withColumnRenamed("_t", "_lt"), "_lid")
-        .join(rights.withColumnRenamed("_id", "_rid").withColumnRenamed("_t", "_rt"), "_rid")
-        .withColumn("_lcs", lcs_udf(F.col("_lt"), F.col("_rt")))
+        cands.withColumn("_lcs", lcs_udf(F.col("_lt"), F.col("_rt")))
         .withColumn("_la", F.length("_lt"))
         .withColumn("_lb", F.length("_rt"))
     )
@@ -201,13 +206,14 @@ def best_match(values: DataFrame, value_id: str, value_text: str,
     """
     found = []
     remaining = cut_lineage(values.select(value_id, value_text).filter(F.col(value_text).isNotNull()).distinct())
-    for t in sorted(set([*tiers, cutoff]), reverse=True):
-        if t < cutoff:
-            continue
+    passes = sorted({t for t in (*tiers, cutoff) if t >= cutoff}, reverse=True)
+    for k, t in enumerate(passes):
         pairs = similar_pairs(remaining, choices, t, value_id, value_text, choice_id, choice_text)
-        best = cut_lineage(_pick_best(pairs, value_id, choices, choice_id, tie))
+        best = _pick_best(pairs, value_id, choices, choice_id, tie)
+        if k + 1 < len(passes) or below_cutoff:
+            best = cut_lineage(best)
+            remaining = cut_lineage(remaining.join(best.select(value_id), value_id, "left_anti"))
         found.append(best)
-        remaining = cut_lineage(remaining.join(best.select(value_id), value_id, "left_anti"))
     if below_cutoff:
         n_choices = choices.count()
         if n_choices:

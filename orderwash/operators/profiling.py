@@ -56,8 +56,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def rank_spans(counts: DataFrame, keys: Sequence[str], value: str, weight: str, partitions: int) -> DataFrame:
     """For weighted rows sorted by ``keys + value``, the 0-based rank span of each row in its key group."""
     order = [*keys, value]
-    ranged = cut_lineage(counts.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
+    tagged = cut_lineage(
+        counts.repartitionByRange(partitions, *order).withColumn("_part", F.spark_partition_id())
+    )
     totals = tagged.groupBy("_part").agg(F.sum(weight).alias("_tot"))
     offsets = totals.withColumn(
         "_off", F.coalesce(F.sum("_tot").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

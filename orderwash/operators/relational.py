@@ -111,17 +111,20 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str = "ID"
                start: int | Column = 1, partitions: int | None = None) -> DataFrame:
     """Gapless ids ``start, start+1, ...`` in ``order_by`` order, as the first column.
 
-    The rows are range-partitioned and sorted on the ordering columns and
-    written to the checkpoint folder, so their partitioning is fixed.  The id
-    of a row is its partition's offset (a running sum over the per-partition
-    counts, one small row per partition) plus its position inside the
-    partition.  No window runs over the whole table in one task.
+    The rows are range-partitioned and sorted on the ordering columns, and each
+    row records its partition and position in it before being written to the
+    checkpoint folder.  The id of a row is then its partition's offset (a
+    running sum over the per-partition counts, one small row per partition)
+    plus its position.  No window runs over the whole table in one task.  The
+    ordering must be total for the ids to be reproducible.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = _cols(order_by)
-    ranged = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys))
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    tagged = cut_lineage(ranged)
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -98,6 +98,7 @@ def snap_categories(df: DataFrame, min_count: int) -> DataFrame:
 
 def clean_web(records: DataFrame, master: DataFrame | None) -> DataFrame:
     """Scheduled-job cleaning of complete web records (keeps file_name, line_no)."""
+    records = cut_lineage(records)
     unified = unify_names(records, "CUSTNUM", "INV", FIRST_SEEN, NAME_CUTOFF).drop("_leader")
     unified = cut_lineage(unified.withColumn("CATALOG", strip(F.upper(F.col("CATALOG")))))
     snapped = snap_categories(unified, WEB_FREQUENT_ABOVE)
@@ -107,7 +108,7 @@ def clean_web(records: DataFrame, master: DataFrame | None) -> DataFrame:
 
 def catalog_code_and_category_steps(records: DataFrame, master: DataFrame | None) -> DataFrame:
     """Codes normalised and snapped; categories upper-cased, stripped, corrected, snapped."""
-    coded = snap_product_codes(records, master)
+    coded = snap_product_codes(cut_lineage(records), master)
     cat = F.col("CATALOG")
     fixed = coded.withColumn("CATALOG", F.when(cat.isNotNull(), recode(strip(F.upper(cat)), CATEGORY_CORRECTIONS)))
     fixed = cut_lineage(fixed)

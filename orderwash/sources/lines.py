@@ -46,11 +46,7 @@ def write_staged_lines(lines: DataFrame, path: str) -> None:
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_staged_lines` back as numbered lines."""
-    raw = (
-        spark.read.schema("value string, file_name string")
-        .option("wholetext", True)
-        .text(path)
-    )
+    raw = spark.read.schema("value string, file_name string").text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(
         "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")

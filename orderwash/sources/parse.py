@@ -74,15 +74,22 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Data lines with ``well_formed`` and the unquoted text of every field."""
+    """Data lines with ``well_formed`` and the unquoted text of every field.
+
+    The split runs once per line: the field array and the field texts are
+    produced by generators, which the optimizer does not inline into the
+    expressions that use them.
+    """
     shape = F.col("line").rlike(feed.line_pattern())
     token = r"(?:^|" + re.escape(feed.sep) + r")" + feed.field_pattern()
-    parts = F.regexp_extract_all(F.col("line"), F.lit(token), 1)
-    out = data_lines(lines).withColumn("_shape", shape).withColumn(
-        "_parts", F.when(F.col("_shape"), parts)
+    parts = F.when(shape, F.regexp_extract_all(F.col("line"), F.lit(token), 1))
+    split = data_lines(lines).select(
+        "file_name", "line_no", "line", F.explode(F.array(parts)).alias("_parts")
+    )
+    texts = F.struct(*[unquote(F.col("_parts")[i]).alias(RAW_PREFIX + name) for i, name in enumerate(feed.fields)])
+    out = split.select(
+        "file_name", "line_no", "line", F.col("_parts").isNotNull().alias("_shape"), F.inline(F.array(texts))
     )
-    texts = [unquote(F.col("_parts")[i]).alias(RAW_PREFIX + name) for i, name in enumerate(feed.fields)]
-    out = out.select("file_name", "line_no", "line", "_shape", *texts)
     ok = F.col("_shape") & to_int(F.col(RAW_PREFIX + "ID")).isNotNull()
     return out.withColumn("well_formed", F.coalesce(ok, F.lit(False))).drop("_shape")
 

@@ -98,12 +98,24 @@ def product_master(spark: SparkSession, folder: str) -> DataFrame:
     return read_input(spark, folder, "product_master", PRODUCT_MASTER_SCHEMA)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer partitions.
+
+    A large input already arrives in many splits and is left alone; a small
+    file read as one split would otherwise parse on a single core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def web_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "web_order_lines", LINES_SCHEMA)
+    return spread(read_input(spark, folder, "web_order_lines", LINES_SCHEMA))
 
 
 def catalog_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_input(spark, folder, "catalog_order_lines", LINES_SCHEMA)
+    return spread(read_input(spark, folder, "catalog_order_lines", LINES_SCHEMA))
 
 
 def line_patches(spark: SparkSession, folder: str) -> DataFrame:
