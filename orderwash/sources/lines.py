@@ -29,7 +29,7 @@ def drop_copies(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def write_staged_lines(lines: DataFrame, path: str) -> None:
+def write_staged_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one text file per ``file_name``, lines in ``line_no`` order.
 
     Each file's lines are joined into one value so that the writer cannot
@@ -41,12 +41,12 @@ def write_staged_lines(lines: DataFrame, path: str) -> None:
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rows"))
         .select("file_name", F.array_join(F.col("rows.line"), "\n").alias("value"))
     )
-    per_file.write.mode("errorifexists").partitionBy("file_name").text(path)
+    per_file.write.mode(mode).partitionBy("file_name").text(path)
 
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_staged_lines` back as numbered lines."""
-    raw = spark.read.schema("value string, file_name string").text(path, wholetext=True)
+    raw = spark.read.text(path, wholetext=True).select("value", F.col("file_name").cast("string"))
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     return raw.select(
         "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
