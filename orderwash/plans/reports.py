@@ -15,6 +15,15 @@ from orderwash.sources import tables as T
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
 
+# Reference SQL (DuckDB) of the repeated-line report.
+REPEATED_WEB_LINES_SQL = """
+SELECT line, COUNT(*) AS copies, list_sort(list(DISTINCT file_name)) AS files
+FROM web_order_lines
+WHERE line_no <> 1 AND line <> ''
+GROUP BY line
+HAVING COUNT(*) > 1
+"""
+
 
 def units_by_category_channel_month(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and units per category, channel and calendar month."""

@@ -28,6 +28,60 @@ CHANNEL_KEYS = {"WEB": 1, "CATALOG": 2}
 FACT_COLUMNS = ["id", "transaction_id", "source_id", "customer_id", "invoice_num", "date_id",
                 "product_pcode", "sucursal_id", "quantity"]
 
+# Reference SQL (DuckDB) of the star-schema reports, over the input tables.
+UNITS_BY_MONTH_CHANNEL_SQL = """
+SELECT CAST(date_id // 100 AS INTEGER) AS month, sucursal_id, COUNT(*) AS facts,
+       SUM(quantity) AS units, COUNT(DISTINCT invoice_num) AS invoices
+FROM warehouse_facts
+WHERE date_id IS NOT NULL AND sucursal_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+DUPLICATE_FACT_LOADS_SQL = """
+SELECT sucursal_id, source_id, list_sort(list(id)) AS ids, COUNT(*) AS n
+FROM warehouse_facts
+WHERE sucursal_id IS NOT NULL AND source_id IS NOT NULL
+GROUP BY 1, 2
+HAVING COUNT(*) > 1
+"""
+
+DUPLICATE_CUSTOMER_NAMES_SQL = """
+SELECT customer_name, list_sort(list(customer_id)) AS ids, COUNT(*) AS n
+FROM warehouse_customers
+WHERE customer_name IS NOT NULL
+GROUP BY 1
+HAVING COUNT(*) > 1
+"""
+
+TOP_CUSTOMERS_SQL = """
+WITH per AS (
+    SELECT customer_id, SUM(quantity) AS units, COUNT(*) AS facts
+    FROM warehouse_facts WHERE customer_id IS NOT NULL GROUP BY 1
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (ORDER BY units DESC NULLS LAST, customer_id) AS rank FROM per
+)
+SELECT CAST(rank AS INTEGER) AS rank, r.customer_id, c.customer_name, r.units, r.facts
+FROM ranked r
+LEFT JOIN (SELECT customer_id, MIN(customer_name) AS customer_name FROM warehouse_customers GROUP BY 1) c
+  USING (customer_id)
+WHERE rank <= 10
+"""
+
+SALES_BY_FAMILY_QUARTER_SQL = """
+SELECT CAST(f.date_id // 10000 AS INTEGER) AS year,
+       CAST(((f.date_id // 100) % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
+       substr(p.PCODE, 1, 2) AS family,
+       SUM(f.quantity) AS units,
+       CAST(SUM(f.quantity * p.PRICE) AS DECIMAL(38, 2)) AS value,
+       CAST(SUM(f.quantity * (p.PRICE - p.COST)) AS DECIMAL(38, 2)) AS margin
+FROM warehouse_facts f
+JOIN (SELECT PCODE, arg_min(PRICE, ID) AS PRICE, arg_min(COST, ID) AS COST
+      FROM product_master WHERE PCODE IS NOT NULL GROUP BY PCODE) p
+  ON f.product_pcode = p.PCODE
+WHERE f.date_id IS NOT NULL AND f.quantity IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
 
 # ---------------------------------------------------------------- dimensions
 
