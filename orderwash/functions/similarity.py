@@ -145,3 +145,34 @@ def ratio(a: Column, b: Column) -> Column:
 def token_sort_ratio(a: Column, b: Column) -> Column:
     """Token-sort ratio of two columns."""
     return ratio(token_sort(a), token_sort(b))
+
+
+class ChoiceSet:
+    """Choice strings prepared for scoring one value against all of them at once."""
+
+    def __init__(self, texts: list[str]):
+        self.texts = texts
+        self.lens = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
+        width = int(self.lens.max()) if len(texts) else 0
+        self.codes = _codes(texts, width) if texts else np.zeros((0, 1), dtype=np.uint32)
+        self.width = width
+
+    def lcs(self, value: str) -> np.ndarray:
+        """LCS length of ``value`` with every choice."""
+        k = len(self.texts)
+        la = len(value)
+        if k == 0 or la == 0:
+            return np.zeros(k, dtype=np.int64)
+        if la > _WORD or "\x00" in value:
+            return np.fromiter((lcs_python(value, t) for t in self.texts), dtype=np.int64, count=k)
+        a = np.array([ord(ch) for ch in value], dtype=np.uint32)
+        weights = (np.uint64(1) << np.arange(la, dtype=np.uint64)).astype(np.uint64)
+        full = np.uint64((1 << la) - 1)
+        v = np.full(k, full, dtype=np.uint64)
+        for j in range(self.width):
+            eq = self.codes[:, j : j + 1] == a[None, :]
+            m = (eq * weights).sum(axis=1, dtype=np.uint64)
+            u = v & m
+            nv = ((v + u) | (v - u)) & full
+            v = np.where(self.lens > j, nv, v)
+        return la - np.bitwise_count(v).astype(np.int64)

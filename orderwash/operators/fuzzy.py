@@ -25,14 +25,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from orderwash.functions.similarity import lcs_udf, ratio_from_lcs
+from orderwash.functions.similarity import ChoiceSet, lcs_udf, ratio_from_lcs
 from orderwash.session import cut_lineage
 
-BROADCAST_CHOICES_LIMIT = 200_000
+# Largest choice set scored by broadcasting it to every task (strings, so a few MB).
+BROADCAST_CHOICES_LIMIT = 50_000
 
 _SEG = ArrayType(StructType([
     StructField("i", IntegerType()), StructField("p", IntegerType()), StructField("len", IntegerType()),
@@ -193,6 +196,41 @@ def _pick_best(pairs: DataFrame, value_id: str, choices: DataFrame, choice_id: s
     )
 
 
+def broadcast_best(values: DataFrame, value_id: str, value_text: str,
+                   choices: list[tuple], choice_type: str, cutoff: float, below_cutoff: bool) -> DataFrame:
+    """Best choice per value, each value scored against a broadcast choice list.
+
+    ``choices`` are ``(id, text)`` pairs already in tie order (earliest wins);
+    the list has a checked, small size.  Values are partitioned by Spark and
+    scored with numpy inside ``mapInPandas``; no pair table is built.
+    """
+    import pandas as pd
+
+    spark = values.sparkSession
+    ids = [c[0] for c in choices]
+    texts = [c[1] for c in choices]
+    shared = spark.sparkContext.broadcast((ids, texts))
+    id_type = values.schema[value_id].dataType.simpleString()
+    out_schema = f"{value_id} {id_type}, score double, best {choice_type}"
+
+    def score_batches(batches):
+        cids, ctexts = shared.value
+        cs = ChoiceSet(ctexts)
+        for pdf in batches:
+            scores, bests = [], []
+            for text in pdf[value_text].tolist():
+                lcs = cs.lcs(text)
+                total = cs.lens + len(text)
+                ratio = np.where(total == 0, 100.0, 200.0 * lcs / np.maximum(total, 1))
+                i = int(np.argmax(ratio)) if len(ratio) else -1
+                ok = i >= 0 and (below_cutoff or total[i] == 0 or 200 * lcs[i] >= cutoff * total[i])
+                scores.append(float(ratio[i]) if ok else None)
+                bests.append(cids[i] if ok else None)
+            yield pd.DataFrame({value_id: pdf[value_id], "score": scores, "best": bests})
+
+    return values.select(value_id, value_text).mapInPandas(score_batches, out_schema)
+
+
 def best_match(values: DataFrame, value_id: str, value_text: str,
                choices: DataFrame, choice_id: str, choice_text: str,
                tie: Sequence[str | Column], cutoff: float,
@@ -200,12 +238,24 @@ def best_match(values: DataFrame, value_id: str, value_text: str,
     """For each value: ``score`` and ``best`` choice id.
 
     Values with no choice at or above ``cutoff`` get null score and best,
-    unless ``below_cutoff`` is set: then they are scored against every choice
-    and get their true best below the cutoff (null only when there are no
-    choices).  ``tiers`` are stricter cutoffs searched first.
+    unless ``below_cutoff`` is set: then they get their true best below the
+    cutoff (null only when there are no choices).  A choice set within
+    ``BROADCAST_CHOICES_LIMIT`` (counted first) is broadcast and every value
+    is scored against it; a larger one is matched with the similarity join,
+    searching ``tiers`` (stricter cutoffs) first.
     """
+    distinct = cut_lineage(values.select(value_id, value_text).filter(F.col(value_text).isNotNull()).distinct())
+    n_choices = choices.count()
+    if n_choices <= BROADCAST_CHOICES_LIMIT:
+        tie_cols = [F.col(c) if isinstance(c, str) else c for c in tie]
+        ordered = choices.select(F.col(choice_id).alias("_c"), F.col(choice_text).alias("_t"),
+                                 F.struct(*tie_cols).alias("_tie")).orderBy("_tie").collect()
+        listed = [(r["_c"], r["_t"]) for r in ordered if r["_t"] is not None]
+        kind = choices.schema[choice_id].dataType.simpleString()
+        best = broadcast_best(distinct, value_id, value_text, listed, kind, cutoff, below_cutoff)
+        return values.select(value_id).distinct().join(best, value_id, "left")
     found = []
-    remaining = cut_lineage(values.select(value_id, value_text).filter(F.col(value_text).isNotNull()).distinct())
+    remaining = distinct
     passes = sorted({t for t in (*tiers, cutoff) if t >= cutoff}, reverse=True)
     for k, t in enumerate(passes):
         pairs = similar_pairs(remaining, choices, t, value_id, value_text, choice_id, choice_text)
@@ -214,19 +264,15 @@ def best_match(values: DataFrame, value_id: str, value_text: str,
             best = cut_lineage(best)
             remaining = cut_lineage(remaining.join(best.select(value_id), value_id, "left_anti"))
         found.append(best)
-    if below_cutoff:
-        n_choices = choices.count()
-        if n_choices:
-            side = choices.select(choice_id, F.col(choice_text).alias("_ct"))
-            if n_choices <= BROADCAST_CHOICES_LIMIT:
-                side = F.broadcast(side)
-            pairs = (
-                remaining.crossJoin(side)
-                .withColumn("_lcs", lcs_udf(F.col(value_text), F.col("_ct")))
-                .select(value_id, choice_id,
-                        ratio_from_lcs(F.col("_lcs"), F.length(value_text), F.length("_ct")).alias("score"))
-            )
-            found.append(_pick_best(pairs, value_id, choices, choice_id, tie))
+    if below_cutoff and n_choices:
+        side = choices.select(choice_id, F.col(choice_text).alias("_ct"))
+        pairs = (
+            remaining.crossJoin(side)
+            .withColumn("_lcs", lcs_udf(F.col(value_text), F.col("_ct")))
+            .select(value_id, choice_id,
+                    ratio_from_lcs(F.col("_lcs"), F.length(value_text), F.length("_ct")).alias("score"))
+        )
+        found.append(_pick_best(pairs, value_id, choices, choice_id, tie))
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
