@@ -145,6 +145,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     l_lengths = _distinct_lengths(lefts, "_t")
     r_lengths = l_lengths if ordered_self_join else _distinct_lengths(rights, "_t")
     plan_rows = length_plan(l_lengths, r_lengths, cutoff)
+    if ordered_self_join:
+        # Each unordered pair is found once, from its shorter (or equal) side.
+        plan_rows = [r for r in plan_rows if r[0] <= r[1]]
     empty = StructType([StructField(left_id, left.schema[left_id].dataType),
                         StructField(right_id, right.schema[right_id].dataType),
                         StructField("score", DoubleType())])
@@ -170,7 +173,13 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     cols = ["_lid", "_lt", "_rid", "_rt"]
     cands = by_left.select(*cols).unionByName(by_right.select(*cols)).unionByName(whole.select(*cols))
     if ordered_self_join:
-        cands = cands.filter(F.col("_lid") < F.col("_rid"))
+        swap = F.col("_lid") > F.col("_rid")
+        cands = cands.filter(F.col("_lid") != F.col("_rid")).select(
+            F.when(swap, F.col("_rid")).otherwise(F.col("_lid")).alias("_lid"),
+            F.when(swap, F.col("_rt")).otherwise(F.col("_lt")).alias("_lt"),
+            F.when(swap, F.col("_lid")).otherwise(F.col("_rid")).alias("_rid"),
+            F.when(swap, F.col("_lt")).otherwise(F.col("_rt")).alias("_rt"),
+        )
     cands = cands.dropDuplicates(["_lid", "_rid"])
     scored = (
         cands.withColumn("_lcs", lcs_udf(F.col("_lt"), F.col("_rt")))

@@ -332,3 +332,30 @@ def top_customers_by_units(spark: SparkSession, folder: str) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("units"), F.asc("customer_id"))).cast("int")
     )
     return ranked.join(names, "customer_id", "left").select("rank", "customer_id", "customer_name", "units", "facts")
+
+
+DEDUPE_CUTOFF = 85.0
+
+
+def customer_dedupe_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of customer keys whose names are near-duplicates (token-sort similarity >= 85).
+
+    Earlier loads inserted unclean spellings and some names twice; this lists
+    every pair of different keys a data steward should review, exact
+    duplicates included (score 100).
+    """
+    from orderwash.functions.similarity import token_sort
+    from orderwash.operators.fuzzy import similar_pairs
+
+    cust = cut_lineage(
+        T.warehouse_customers(spark, folder).filter(F.col("customer_name").isNotNull())
+        .groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
+    )
+    ts = cust.select(F.col("customer_id").alias("lid"), token_sort(F.col("customer_name")).alias("ls"))
+    other = ts.select(F.col("lid").alias("rid"), F.col("ls").alias("rs"))
+    pairs = similar_pairs(ts, other, DEDUPE_CUTOFF, ordered_self_join=True)
+    a = cust.select(F.col("customer_id").alias("lid"), F.col("customer_name").alias("name_a"))
+    b = cust.select(F.col("customer_id").alias("rid"), F.col("customer_name").alias("name_b"))
+    return pairs.join(a, "lid").join(b, "rid").select(
+        F.col("lid").alias("customer_id_a"), "name_a", F.col("rid").alias("customer_id_b"), "name_b", "score"
+    )

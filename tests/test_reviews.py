@@ -66,3 +66,18 @@ def test_cluster_and_renames(spark, folder):
     renames = models.invoice_renames(recs)
     got = {r.name: (r.winner, r.INV) for r in review.unify_names_by_invoice(spark, folder).collect()}
     assert got == renames
+
+
+def test_customer_dedupe_candidates(spark, folder):
+    from orderwash.plans import warehouse
+    from orderwash.sources import tables as T
+
+    names = {}
+    for r in T.warehouse_customers(spark, folder).collect():
+        if r.customer_name is not None:
+            names[r.customer_id] = min(names.get(r.customer_id, r.customer_name), r.customer_name)
+    ids = sorted(names)
+    ts = {i: models.token_sort(names[i]) for i in ids}
+    want = {(a, b) for x, a in enumerate(ids) for b in ids[x + 1:] if models.passes(ts[a], ts[b], 85)}
+    got = {(r.customer_id_a, r.customer_id_b) for r in warehouse.customer_dedupe_candidates(spark, folder).collect()}
+    assert got == want
