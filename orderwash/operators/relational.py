@@ -139,11 +139,3 @@ def assign_ids(df: DataFrame, order_by: Sequence[str | Column], name: str = "ID"
     )
     rest = [c for c in df.columns if c != name]
     return out.select(name, *rest)
-
-
-def rank_new_keys(new: DataFrame, existing: DataFrame, key: str, order_by: Sequence[str | Column],
-                  name: str) -> DataFrame:
-    """Surrogate keys for new rows: the existing maximum (0 if none) plus the rank."""
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("_max"))
-    start = top.first()["_max"] + 1
-    return assign_ids(new, order_by, name=name, start=int(start))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwash.plans import orders as O
-from orderwash.session import cut_lineage
 from orderwash.sources import parse as P
 from orderwash.sources import tables as T
 

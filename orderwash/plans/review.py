@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderwash.functions.text import normalize_code, recode, strip
 from orderwash.operators import cleaning as C
-from orderwash.operators.relational import first_per_key, value_counts
 from orderwash.plans import orders as O
 from orderwash.session import cut_lineage
 from orderwash.sources import tables as T
