@@ -12,12 +12,14 @@ the surviving candidates are scored exactly.  The small plan of length pairs
 and segment layouts is computed on the driver from the sets of lengths
 present, which are bounded by the longest string, and broadcast.
 
-``best_match`` finds, for each value, the best-scoring choice with a tie order,
-searching in descending cutoff tiers so that loose cutoffs only see the values
-that stricter ones left unresolved; the result is exact because every tier
-sees all candidates above its cutoff.  The optional last step, for values with
-no choice at or above the final cutoff, scores them against every choice; the
-choices are broadcast when their count is within a checked bound.
+``best_match`` finds, for each value, the best-scoring choice with a tie order.
+When the choice set is small (its count is checked first), the choices are
+broadcast and every distinct value is scored against all of them with numpy
+inside ``mapInPandas``; this is exact at any cutoff and builds no pair table.
+Otherwise it uses ``similar_pairs``, optionally searching stricter cutoff
+tiers first so that loose cutoffs only see unresolved values (exact, as every
+tier sees all candidates above its cutoff); values that must also get their
+best score below the cutoff are then scored against every choice.
 """
 
 from __future__ import annotations

@@ -153,16 +153,16 @@ def integrate(web: DataFrame, catalog: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs by folder
 
 
-def _master_or_none(spark: SparkSession, folder: str) -> DataFrame:
+def _master(spark: SparkSession, folder: str) -> DataFrame:
     return T.product_master(spark, folder)
 
 
 def cleaned_web(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_web(complete_web_records(spark, folder), _master_or_none(spark, folder))
+    return clean_web(complete_web_records(spark, folder), _master(spark, folder))
 
 
 def cleaned_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_catalog(catalog_records(spark, folder), _master_or_none(spark, folder))
+    return clean_catalog(catalog_records(spark, folder), _master(spark, folder))
 
 
 def integrated(spark: SparkSession, folder: str) -> DataFrame:
