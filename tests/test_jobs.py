@@ -115,3 +115,18 @@ def test_warehouse_load_is_idempotent(spark, small):
     dup = facts.join(first.select("sucursal_id", "source_id"), ["sucursal_id", "source_id"]).groupBy(
         "sucursal_id", "source_id").count().filter("count > 1")
     assert dup.count() == 0
+
+
+def test_notebook_rules_flow(spark, small):
+    from orderwash.plans import notebook
+
+    rows = notebook.integrate_orders_notebook_rules(spark, small).orderBy("ID").collect()
+    assert [r.ID for r in rows] == list(range(1, len(rows) + 1))
+    web = [r for r in rows if r.ORIGEN == "WEB"]
+    cat = [r for r in rows if r.ORIGEN == "CATALOG"]
+    assert web and cat and rows[: len(web)] == web
+    assert all(r.CUSTNAME is not None and r.CUSTNUM is None for r in web)
+    assert all(r.CUSTNUM is not None and r.CUSTNAME is None for r in cat)
+    assert all(v is not None for r in web for v in (r.INV, r.PCODE, r.DATE, r.CATALOG, r.QTY))
+    # Case is kept: some catalog categories are not upper case.
+    assert any(r.CATALOG != r.CATALOG.upper() for r in cat)
