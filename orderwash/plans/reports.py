@@ -66,9 +66,14 @@ def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_time(file_name) -> F.Column:
-    """The yyyyMMdd_HHmm stamp in an export file name as a timestamp."""
-    stamp = F.regexp_extract(file_name, r"(\d{8}_\d{4})", 1)
-    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd_HHmm")).cast("timestamp_ntz")
+    """The yyyyMMdd_HHmm stamp in an export file name as a timestamp (no time zone)."""
+    pattern = r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})"
+
+    def part(i):
+        text = F.regexp_extract(file_name, pattern, i)
+        return F.when(text != "", text.cast("int"))
+
+    return F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0))
 
 
 def _arrivals(lines: DataFrame, records: DataFrame, feed: str) -> DataFrame:
@@ -77,7 +82,8 @@ def _arrivals(lines: DataFrame, records: DataFrame, feed: str) -> DataFrame:
         F.count(F.lit(1)).alias("records"), F.min("DATE").alias("min_date"), F.max("DATE").alias("max_date")
     )
     out = per_file.join(recs, "file_name", "left").withColumn("drop_time", drop_time(F.col("file_name")))
-    lag = F.floor((F.unix_timestamp("drop_time") - F.unix_timestamp("min_date")) / 86400).cast("int")
+    seconds = F.timestamp_diff("SECOND", F.col("min_date"), F.col("drop_time"))
+    lag = F.floor(seconds / 86400).cast("int")
     return out.select(
         F.lit(feed).alias("feed"), "file_name", "drop_time", "lines",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "min_date", "max_date", lag.alias("lag_days"),
