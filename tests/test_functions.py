@@ -67,6 +67,7 @@ def test_ratio_hand_cases(spark):
 
 
 def test_token_sort_ratio_is_case_sensitive(spark):
+    # Made-up names for the test.
     df = spark.createDataFrame([("Anna Marlowe", "Marlowe Anna"), ("Anna Marlowe", "ANNA MARLOWE")], "a string, b string")
     got = [round(r.s, 2) for r in df.select(similarity.token_sort_ratio(F.col("a"), F.col("b")).alias("s")).collect()]
     assert got == [100.0, 25.0]

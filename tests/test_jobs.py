@@ -69,6 +69,7 @@ def test_integrate_numbers_rows_gaplessly(spark, small):
 
 
 def test_enrichment_joins_customer_number_to_web_invoice(spark):
+    # Made-up orders and names for the test.
     web = spark.createDataFrame(
         [(3, 501, "Anna Marlowe", "f", 2), (2, 501, "A. Marlowe", "f", 1)],
         "ID long, INV long, CUSTNUM string, file_name string, line_no long",

@@ -32,6 +32,7 @@ def test_similar_pairs_matches_brute_force(spark):
 
 
 def test_similar_pairs_self_join_once_per_pair(spark):
+    # Made-up names for the test.
     words = ["Anna Marlowe", "Anna Marlow", "Ann Marlo", "Ivo Brandt", "Ivo Brand", "x"]
     df = spark.createDataFrame(list(enumerate(words)), "lid int, ls string")
     got = {(r.lid, r.rid) for r in similar_pairs(df, df.select(F.col("lid").alias("rid"), F.col("ls").alias("rs")),
@@ -75,6 +76,7 @@ def recs(spark, rows, schema):
 
 
 def test_cluster_names_is_not_transitive(spark):
+    # Made-up customer names for the test.
     rows = [(1, 1, "Anna Marlowes"), (2, 1, "Anna Marlow"), (3, 1, "Ann Marlo")]
     df = recs(spark, rows, "ID long, INV long, CUSTNUM string")
     got = {r.name: r.leader for r in C.cluster_names(df, "CUSTNUM", ["ID"]).collect()}
@@ -82,6 +84,7 @@ def test_cluster_names_is_not_transitive(spark):
 
 
 def test_invoice_rename_takes_highest_invoice_and_does_not_chain(spark):
+    # Made-up invoices and names for the test.
     rows = [(1, 1, "Al"), (2, 1, "Alan"), (3, 2, "Al"), (4, 2, "Albert"), (5, 3, "Al")]
     df = recs(spark, rows, "ID long, INV long, CUSTNUM string")
     renames = {r.name: r.winner for r in C.invoice_renames(df, "CUSTNUM", "INV", ["ID"]).collect()}
@@ -124,6 +127,7 @@ def test_impute_mode_and_first(spark):
 
 
 def test_singleton_repair_keep_and_null(spark):
+    # Made-up invoices and customer numbers for the test.
     rows = [(1, 1, 7), (2, 1, 7), (3, 1, 901), (4, 2, 902), (5, 3, None)]
     df = recs(spark, rows, "ID long, INV long, CUSTNUM long")
     keep = {r.ID: r.CUSTNUM for r in C.repair_singletons(df, "CUSTNUM", "INV", ["ID"], "keep").collect()}
