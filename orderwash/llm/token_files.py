@@ -13,7 +13,6 @@ rows are separate documents; rows without an id come first.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -33,23 +32,42 @@ TOKENIZER_NAME = "byte_bpe_50k.json"
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-#: Encoded words that a worker remembers before it starts afresh.
-MOST_WORDS = 400_000
+#: Encoded words that a worker holds, and sets aside, at most.
+MOST_WORDS = 450_000
 
-_BLANK_PAIR = re.compile(r" \s|\s ")
+
+class _UnclearWord(Exception):
+    """A blank with white space or nothing beside it, where words do not stand for themselves."""
 
 
 class _Words(dict):
-    """Ids of words as packed 32-bit integers, encoded when first asked for."""
+    """Ids of words as packed 32-bit integers, encoded when first asked for.
+
+    Words that a line break joins, and a full stop or comma after a letter, are
+    always encoded apart, so they are put together from their parts.  Once full,
+    it sets its words aside and starts anew; those still in use come back from
+    there, the others go when it is next full.
+    """
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    def __init__(self, tokenizer: Tokenizer, before: str, first: _Words | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.aside = tokenizer, before, {}
+        self.first = self if first is None else first
+        self.marks = {mark: pack(tokenizer, mark) for mark in "\n.,"}
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _UnclearWord
+        if "\n" in word:
+            above, _, below = word.partition("\n")
+            return self[above] + self.marks["\n"] + self.first[below]
+        if word[-1] in ".," and word[-2:-1].isalpha():
+            return self[word[:-1]] + self.marks[word[-1]]
         if len(self) >= MOST_WORDS:
+            self.aside = dict(self)
             self.clear()
-        self[word] = packed = pack(self.tokenizer, self.before + word)
+        packed = self.aside.get(word) or pack(self.tokenizer, self.before + word)
+        self[word] = packed
         return packed
 
 
@@ -69,13 +87,14 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.first = _Words(self.tokenizer, "")
-        self.later = _Words(self.tokenizer, " ")
+        self.later = _Words(self.tokenizer, " ", self.first)
 
     def __call__(self, text: str) -> bytes:
-        if _BLANK_PAIR.search(text):
-            return pack(self.tokenizer, text)
         first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        try:
+            return self.first[first] + b"".join(map(self.later.__getitem__, later))
+        except _UnclearWord:
+            return pack(self.tokenizer, text)
 
 
 @lru_cache(maxsize=1)

@@ -13,7 +13,8 @@ def odd_rows():
     rows = [(i, " ".join(pick.choices(words, k=pick.choice([1, 5, 40]))), None) for i in range(60)]
     rows += [(100 + i, "the same text\twith  a tab", "copy") for i in range(40)]
     rows += [(200, "the same text with a\n tab", None), (201, None, "x"), (202, "", None), (203, " ", None), (204, "\n", "x")]
-    rows += [(205, " ".join(pick.choices(words, k=40_000)), "long"), (206, "a  b 　 c  d ", None), (207, "a\x0b\x1cb<|endoftext|> c", None)]
+    rows += [(205, " ".join(pick.choices(words, k=40_000)), "long"), (206, "a  b 　 c  d ", None), (207, "a\x0b\x1cb<|endoftext|> c", None),
+             (208, "He said, so.\nThen two.\n\nIt's 3., a.b., (x). end.", None)]
     pick.shuffle(rows)
     return rows
 
