@@ -9,7 +9,7 @@ for chance collisions, and full sets confirm each link.
 Equal sets count as one node, so copies cost nothing.  In each band bucket the
 nodes are first compared with one centre only; as soon as these links connect a
 bucket, it is done.  Only nodes that remain apart from the rest of a bucket are
-compared with its other members.  No bucket is gathered into one task.
+compared with its other members of similar size, by their sketches.
 
 With 32 bands of 5 registers, two texts at the threshold of 0.8 miss each other
 with a chance of about 3 in a million, more similar ones with less.
@@ -20,6 +20,7 @@ counts as empty.  Repeated rows are copies of each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -124,9 +125,41 @@ def _sketches(width: int):
     return F.arrow_udf(sketches, "n_shingles long, node binary, bands array<long>, registers binary")
 
 
-def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-    return pa.array(estimate(left, right), pa.float64())
+def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs in the buckets, sorted by band and size, that sketches call similar and no link connects yet.
+
+    Each node outside its bucket's main component is compared with the nodes of
+    fitting size; only likely pairs leave the task.
+    """
+    def pairs(bucket: pa.Table) -> pa.RecordBatch:
+        size, label = bucket["size"].to_numpy(), np.array(bucket["label"].to_pylist(), object)
+        registers = np.frombuffer(b"".join(bucket["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        aside = label != bucket["main"][0].as_py()
+        low = np.searchsorted(size, np.ceil(size * SIMILAR / 100))
+        high = np.searchsorted(size, np.floor(size * 100 / SIMILAR), side="right")
+        left, right = [], []
+        for i in np.flatnonzero(aside):
+            near = estimate(registers[low[i] : high[i]], registers[i : i + 1]) >= LEAST_ESTIMATE
+            j = low[i] + np.flatnonzero(near)
+            j = j[(label[j] != label[i]) & (~aside[j] | (j < i))]
+            left.append(np.full(len(j), i))
+            right.append(j)
+        return pa.RecordBatch.from_arrays([
+            bucket["node"].combine_chunks().take(pa.array(np.concatenate(x), pa.int64())) for x in (left, right)], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        bands = batch.column("band").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(bands)) + 1), len(bands)]
+        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+            if start == end:
+                continue
+            if held and held[0].column("band")[0].as_py() != bands[start]:
+                yield pairs(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pairs(pa.Table.from_batches(held))
 
 
 def _similar(width: int):
@@ -156,11 +189,18 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     docs = docs.select("doc_id", text_or_empty().alias("text"))
     sketches = cut_lineage(docs.select("doc_id", _sketches(width)("text").alias("s")).select("doc_id", "s.*"))
     nodes = cut_lineage(sketches.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("registers").alias("registers")))
-
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = cut_lineage(members.groupBy("band").agg(F.min("node").alias("centre"), F.count("*").alias("n")).where("n > 1"))
-    members = cut_lineage(members.join(buckets, "band").select("band", "node", "centre"))
+        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
+        F.first("registers").alias("registers")))
+
+    # the centre of a bucket is the member that meets most others in all its bands: in a family
+    # of near copies that is the text which the others vary, so most of them link with it directly
+    members = nodes.select("node", "size", F.explode("bands").alias("band"))
+    counts = cut_lineage(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"))
+    members = cut_lineage(members.join(counts, "band"))
+    known = cut_lineage(members.groupBy("node").agg(F.sum("n").alias("meets")))
+    buckets = cut_lineage(members.join(known, "node").groupBy("band").agg(F.max(F.struct("meets", "node")).alias("top"))
+        .select("band", F.col("top.node").alias("centre")))
+    members = cut_lineage(members.join(buckets, "band").select("band", "node", "size", "centre"))
     texts = cut_lineage(docs.join(members.select("node").distinct().join(nodes, "node").select("node", "least_id"),
                                   F.col("doc_id").eqNullSafe(F.col("least_id")))
         .where(_sketches(width)("text")["node"] == F.col("node")).dropDuplicates(["node"]).select("node", "text"))
@@ -172,19 +212,14 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     labels = connected_components(links)
 
     # what is left: nodes in a bucket that most of its other members don't connect with
-    placed = cut_lineage(members.select("band", "node").join(labels, "node", "left")
-        .select("band", "node", F.coalesce("label", "node").alias("label")))
+    placed = cut_lineage(members.join(labels, "node", "left")
+        .select("band", "node", "size", F.coalesce("label", "node").alias("label")))
     main = cut_lineage(placed.groupBy("band", "label").agg(F.count("*").alias("n"))
         .groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
         .where("labels > 1").select("band", F.col("top.label").alias("main")))
-    apart = placed.join(main, "band")
-    rest = (apart.where("label != main").select("band", F.col("node").alias("a"), F.col("label").alias("label_a"))
-        .join(apart.select("band", "main", F.col("node").alias("b"), F.col("label").alias("label_b")), "band")
-        .where("label_a != label_b and (label_b = main or a < b)").select("a", "b").distinct())
-    likely = cut_lineage(rest
-        .join(nodes.select(F.col("node").alias("a"), F.col("registers").alias("of_a")), "a")
-        .join(nodes.select(F.col("node").alias("b"), F.col("registers").alias("of_b")), "b")
-        .where(F.arrow_udf(_estimate, "double")("of_a", "of_b") >= LEAST_ESTIMATE).select("a", "b"))
+    likely = cut_lineage(placed.join(main, "band").join(nodes.select("node", "registers"), "node")
+        .repartition("band").sortWithinPartitions("band", "size")
+        .mapInArrow(_likely_pairs, "a binary, b binary").distinct())
     more = _confirmed(likely, texts, width)
     if not more.isEmpty():
         labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
