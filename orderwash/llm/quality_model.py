@@ -47,13 +47,17 @@ class Network:
             random.normal(0, 1, (256, _DEPTH)), random.normal(0, width**-0.5, (width, _FILTERS)),
             np.zeros(_FILTERS), random.normal(0, 0.1, 2 * _FILTERS), np.zeros(1))))
 
-    def responses(self, data: np.ndarray) -> np.ndarray:
-        """Filter responses, stretches x windows x filters, of whole blocks of bytes."""
+    def responses(self, data: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Filter responses, stretches x windows x filters, of whole blocks of bytes.
+
+        ``last`` are the last windows of texts; zero bytes follow them.
+        """
         steps = self.byte[data].reshape(-1, _STEP * _DEPTH)
         half = steps.shape[1]
         windows = steps @ self.filters[:half] + self.bias
-        windows[:-1] += steps[1:] @ self.filters[half:]
-        return windows.reshape(-1, _STRETCH, _FILTERS)
+        after = np.roll(steps @ self.filters[half:], -1, axis=0)
+        after[last] = np.tile(self.byte[0], _STEP) @ self.filters[half:]
+        return (windows + after).reshape(-1, _STRETCH, _FILTERS)
 
     def combine(self, peaks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Features and probability of each document from the peaks of its stretches."""
@@ -86,7 +90,8 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 8, batch: int = 32
             rows = order[at : at + batch]
             bounds = np.cumsum([0, *(len(texts[i]) for i in rows)])
             data, starts = padded(np.frombuffer(b"".join(texts[i] for i in rows), np.uint8), bounds)
-            responses = net.responses(data)
+            last = np.append(starts[1:], len(data) // _BLOCK) * _STRETCH - 1
+            responses = net.responses(data, last)
             which, raw = responses.argmax(1), responses.max(1)
             peaks = np.maximum(raw, 0)
             features, score = net.combine(peaks, starts)
@@ -98,9 +103,10 @@ def fit(texts: list[bytes], labels: np.ndarray, epochs: int = 8, batch: int = 32
             top = peaks == features[owner, _FILTERS:]
             to_peaks += np.where(top, to_features[owner, _FILTERS:], 0)
             to_peaks *= raw > 0
-            # the bytes of the window with each peak; the last window of a batch has only its first half
+            # the bytes of the window with each peak
             first = (np.arange(len(peaks))[:, None] * _STRETCH + which) * _STEP
             window = np.append(data, np.zeros(_STEP, np.uint8))[first[..., None] + np.arange(2 * _STEP)]
+            window[np.isin(first // _STEP, last), _STEP:] = 0
             inputs = net.byte[window].reshape(*first.shape, -1)
             to_window = (to_peaks[..., None] * net.filters.T).reshape(-1, _DEPTH)
             to_byte = np.stack([np.bincount(window.ravel(), x, 256) for x in to_window.T], 1)
@@ -121,11 +127,13 @@ def score_texts(net: Network, data: np.ndarray, bounds: np.ndarray, most: int =
     while at < n:
         end = max(at + 1, min(n, int(np.searchsorted(bounds, bounds[at] + most, side="right")) - 1))
         own, starts = padded(data[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at])
-        piece = most // _BLOCK * _BLOCK
-        # one step more than the piece, for its last window
-        peaks = [net.responses(np.append(own[i : i + piece + _STEP], np.zeros(_BLOCK - _STEP, np.uint8))
-                               if i + piece < len(own) else own[i:]) for i in range(0, len(own), piece)]
-        peaks = np.concatenate([x[: piece // _BLOCK].max(1) for x in peaks])
+        last = np.append(starts[1:], len(own) // _BLOCK) * _STRETCH - 1
+        peaks, piece = [], most // _BLOCK * _BLOCK
+        for i in range(0, len(own), piece):
+            part = own[i : i + piece + _BLOCK]  # with one more block, for the last window before it
+            here = last - i // _STEP
+            peaks.append(net.responses(part, here[(here >= 0) & (here < len(part) // _STEP)])[: piece // _BLOCK].max(1))
+        peaks = np.concatenate(peaks)
         scores[at:end] = net.combine(np.maximum(peaks, 0), starts)[1]
         at = end
     return scores
