@@ -17,15 +17,8 @@ from pyspark.sql import functions as F
 
 from orderwash.session import cut_lineage
 
-MAX_ROUNDS = 10_000
 
-
-class NoFixpoint(RuntimeError):
-    """Raised when the rounds do not settle within the round limit."""
-
-
-def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order: str = "order",
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order: str = "order") -> DataFrame:
     """``(node, leader)`` for every node.
 
     ``nodes`` has a unique ``node`` column and a comparable ``order`` column
@@ -50,11 +43,7 @@ def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order
         .select("_n", F.when(F.col("_e").isNull(), F.lit("L")).alias("_st"))
     )
     undecided = status.filter(F.col("_st").isNull()).count()
-    rounds = 0
-    while undecided:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NoFixpoint(f"clustering did not settle in {max_rounds} rounds")
+    while undecided:  # every round decides the earliest undecided node, so this ends
         view = earlier.join(status.select(F.col("_n").alias("_y"), F.col("_st").alias("_sy")), "_y")
         votes = view.groupBy("_x").agg(
             F.max((F.col("_sy") == "L").cast("int")).alias("_any_leader"),

@@ -26,10 +26,11 @@ from orderwash.operators.cleaning import (
     unify_names,
 )
 from orderwash.operators.relational import assign_ids, dedupe_ignoring, first_per_key
-from orderwash.session import cut_lineage
+from orderwash.session import cut_lineage, new_work_dir
 from orderwash.sources import lines as L
 from orderwash.sources import parse as P
 from orderwash.sources import tables as T
+from orderwash.sources.csvio import write_csv
 
 log = logging.getLogger(__name__)
 
@@ -181,14 +182,23 @@ def parse_catalog_orders(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_records(spark, folder)
 
 
+def staged(orders: DataFrame, name: str) -> DataFrame:
+    """``orders``, also written with a header as new CSV files in the work folder."""
+    orders = cut_lineage(orders)
+    path = new_work_dir(orders.sparkSession, name) + "/orders"
+    write_csv(orders, path)
+    log.info("staged %s in %s", name, path)
+    return orders
+
+
 def clean_web_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Web order lines with unified names and snapped categories and codes."""
-    return cleaned_web(spark, folder).select(*WEB_COLUMNS)
+    """Web order lines with unified names and snapped categories and codes; staged for the next steps."""
+    return staged(cleaned_web(spark, folder).select(*WEB_COLUMNS), "clean_web_orders")
 
 
 def clean_catalog_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog order lines: snapped, imputed, repaired, deduplicated, complete."""
-    return cleaned_catalog(spark, folder).select(*CATALOG_COLUMNS)
+    """Catalog order lines: snapped, imputed, repaired, deduplicated, complete; staged for the next steps."""
+    return staged(cleaned_catalog(spark, folder).select(*CATALOG_COLUMNS), "clean_catalog_orders")
 
 
 def clean_without_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,9 +210,9 @@ def clean_without_master(spark: SparkSession, folder: str) -> DataFrame:
 def enrich_catalog_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog orders whose customer numbers name a web account carry that name."""
     web = cut_lineage(cleaned_web(spark, folder))
-    return enrich_catalog(cleaned_catalog(spark, folder), web).select(*CATALOG_COLUMNS)
+    return staged(enrich_catalog(cleaned_catalog(spark, folder), web).select(*CATALOG_COLUMNS), "enrich_catalog_customers")
 
 
 def integrate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Both cleaned feeds in one table, numbered 1..N, web first."""
-    return integrated(spark, folder).select(*INTEGRATED_COLUMNS)
+    """Both cleaned feeds in one table, numbered 1..N, web first; also written as CSV with a header."""
+    return staged(integrated(spark, folder).select(*INTEGRATED_COLUMNS), "integrate_orders")

@@ -136,7 +136,7 @@ def _fact_shape(orders: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("customer_id").cast("bigint"), F.col("INV").cast("decimal(20,0)").alias("invoice_num"),
         date_key(F.col("DATE")).alias("date_id"), F.col("PCODE").alias("product_pcode"),
         encode(F.col("ORIGEN"), CHANNEL_KEYS, 0).cast("int").alias("sucursal_id"),
-        F.col("QTY").cast("int").alias("quantity"),
+        F.col("QTY").try_cast("int").alias("quantity"),  # null if the column can't hold it
     )
 
 
@@ -188,7 +188,8 @@ def load(orders: DataFrame, master: DataFrame, wh: Warehouse, positional: bool =
     counts["dim_customers"] = customers.count()
 
     keys = customer_keys(existing_customers, customers)
-    existing_facts = cut_lineage(wh.read("fact_orders"))
+    # read before the append, which it doesn't see; only the key columns are scanned
+    existing_facts = wh.read("fact_orders")
     rows = positional_fact_rows if positional else new_fact_rows
     facts = cut_lineage(rows(orders, keys, existing_facts))
     wh.append("fact_orders", facts)

@@ -81,8 +81,9 @@ def split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     expressions that use them.
     """
     shape = F.col("line").rlike(feed.line_pattern())
-    token = r"(?:^|" + re.escape(feed.sep) + r")" + feed.field_pattern()
-    parts = F.when(shape, F.regexp_extract_all(F.col("line"), F.lit(token), 1))
+    # with a separator before every field, an empty first field is found like any other
+    token = re.escape(feed.sep) + feed.field_pattern()
+    parts = F.when(shape, F.regexp_extract_all(F.concat(F.lit(feed.sep), F.col("line")), F.lit(token), 1))
     split = data_lines(lines).select(
         "file_name", "line_no", "line", F.explode(F.array(parts)).alias("_parts")
     )

@@ -131,3 +131,15 @@ def test_notebook_rules_flow(spark, small):
     assert all(v is not None for r in web for v in (r.INV, r.PCODE, r.DATE, r.CATALOG, r.QTY))
     # Case is kept: some catalog categories are not upper case.
     assert any(r.CATALOG != r.CATALOG.upper() for r in cat)
+
+
+def test_cleaned_orders_are_staged_with_a_header(spark, small, tmp_path):
+    before = spark.conf.get("orderwash.work.dir")
+    spark.conf.set("orderwash.work.dir", str(tmp_path))
+    try:
+        result = orders.clean_web_orders(spark, small)
+    finally:
+        spark.conf.set("orderwash.work.dir", before)
+    (path,) = tmp_path.glob("clean_web_orders-*/orders")
+    staged = spark.read.option("header", True).option("escape", '"').csv(str(path))
+    assert staged.columns == result.columns and staged.count() == result.count() > 0
