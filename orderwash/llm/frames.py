@@ -37,16 +37,21 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def slices(bounds: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of values that come to about ``most`` bytes each; a longer value stands alone."""
+    start, n = 0, len(bounds) - 1
+    while start < n:
+        end = int(np.searchsorted(bounds, bounds[start] + most, side="right")) - 1
+        end = max(start + 1, min(end, n))
+        yield start, end
+        start = end
+
+
 def bounded(batches: Iterable[pa.RecordBatch], text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the texts of each come to about ``most`` bytes; a longer text stands alone."""
     for batch in batches:
-        _, bounds = utf8(batch.column(text))
-        start = 0
-        while start < batch.num_rows:
-            end = int(np.searchsorted(bounds, bounds[start] + most, side="right")) - 1
-            end = max(start + 1, min(end, batch.num_rows))
+        for start, end in slices(utf8(batch.column(text))[1], most):
             yield batch.slice(start, end - start)
-            start = end
 
 
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.llm.frames import table, text_or_empty, utf8
+from orderwash.llm.frames import slices, table, text_or_empty, utf8
 from orderwash.llm.graphs import connected_components
 from orderwash.llm.hashing import ByteSums, mix
 from orderwash.session import cut_lineage
@@ -111,13 +111,23 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
+def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The shingle sets of a column, made from about a megabyte of text at a time."""
+    data, bounds = utf8(texts)
+    for start, end in slices(bounds):
+        yield from shingle_sets(data[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start], width)
+
+
 def _sketches(width: int):
     def sketches(texts: pa.Array) -> pa.Array:
-        sets = shingle_sets(*utf8(texts), width)
-        registers = [sketch(s) for s in sets]
+        sizes, nodes, registers = [], [], []
+        for s in _sets(texts, width):
+            sizes.append(len(s))
+            nodes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
+            registers.append(sketch(s))
         return pa.StructArray.from_arrays([
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+            pa.array(sizes, pa.int64()),
+            pa.array(nodes, pa.binary()),
             pa.array([band_keys(r).view(np.int64) for r in registers], pa.list_(pa.int64())),
             pa.array([r.tobytes() for r in registers], pa.binary()),
         ], ["n_shingles", "node", "bands", "registers"])
@@ -165,7 +175,7 @@ def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _similar(width: int):
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for left, right in zip(shingle_sets(*utf8(a), width), shingle_sets(*utf8(b), width), strict=True):
+        for left, right in zip(_sets(a, width), _sets(b, width), strict=True):
             shared = len(np.intersect1d(left, right, assume_unique=True))
             out.append(100 * shared >= SIMILAR * (len(left) + len(right) - shared))
         return pa.array(out, pa.bool_())

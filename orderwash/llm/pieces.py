@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from orderwash.llm.frames import bounded, lists, table, text_or_empty
 
 MODEL_NAME = "piece_bpe_32k.model"
-MOST_WORDS = 250_000
+MOST_WORDS = 200_000
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
 _BLANK = "▁"  # how models write a blank
 
