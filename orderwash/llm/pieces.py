@@ -13,12 +13,12 @@ exactly.  A missing or empty text has no pieces.  Each row is encoded by itself.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush, nsmallest
 from pathlib import Path
 
 import numpy as np
@@ -42,9 +42,11 @@ class PieceLattice:
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int], n: int = 2):
-        self.byte_ids, self.n = byte_ids, n
+        self.n = n
         # every start of a piece, so that a search can stop where no piece goes on
-        self.pieces = {piece[:k]: None for piece in pieces for k in range(1, len(piece))} | pieces
+        self.pieces = {piece[:k]: None for piece in pieces for k in range(1, len(piece))}
+        self.pieces |= {piece: (score, array("i", [i]).tobytes()) for piece, (i, score) in pieces.items()}
+        self.byte_pieces = [array("i", [i]).tobytes() for i in byte_ids]
         self.unknown = min((score for _, score in pieces.values()), default=0.0) - 10
         joined = {piece[i + 1] for piece in pieces for i in range(len(piece) - 1) if piece[i].isalpha()}
         #: Marks that no piece joins to a letter before them; they are always apart from their word.
@@ -57,36 +59,34 @@ class PieceLattice:
     def search(self, text: str) -> list[tuple[float, bytes]]:
         """The best segmentations of a short text: score and packed ids, best first."""
         n, pieces = len(text), self.pieces
-        best, into = [0.0] + [-np.inf] * n, [[] for _ in range(n + 1)]
+        best, into = [0.0] * (n + 1), [[] for _ in range(n + 1)]
         for start in range(n):  # Viterbi, and for each end the edges that lead to it
-            here = best[start]
+            if start:
+                best[start] = max(into[start])[0]
+            here, single = best[start], False
             for end in range(start + 1, n + 1):
-                part = text[start:end]
-                if part not in pieces:
+                found = pieces.get(text[start:end], False)
+                if found:
+                    score, ids = found
+                    into[end].append((here + score, start, score, ids))
+                    single = single or end == start + 1
+                elif found is False:
                     break
-                if found := pieces[part]:
-                    into[end].append((start, found[1], found[:1]))
-                    if here + found[1] > best[end]:
-                        best[end] = here + found[1]
-            if not pieces.get(text[start]):
+            if not single:
                 raw = text[start].encode()
                 score = self.unknown * len(raw)
-                into[start + 1].append((start, score, tuple(self.byte_ids[b] for b in raw)))
-                best[start + 1] = max(best[start + 1], here + score)
-        found, count = [], 0
-        heap = [(-best[n], 0, n, 0.0, ())]
+                into[start + 1].append((here + score, start, score, b"".join([self.byte_pieces[b] for b in raw])))
+        found, heap = [], [(0.0, n, 0.0, b"")]
         while heap and len(found) < self.n:  # A* from the end; what is left to do costs exactly ``best``
-            _, _, at, behind, path = heapq.heappop(heap)
+            _, at, behind, path = heappop(heap)
             if at == 0:
-                ids = array("i")
-                while path:
-                    ids.extend(path[0])
-                    path = path[1]
-                found.append((behind, ids.tobytes()))
+                found.append((behind, path))
                 continue
-            for start, score, ids in into[at]:
-                count += 1
-                heapq.heappush(heap, (-(best[start] + score + behind), count, start, behind + score, (ids, path)))
+            edges = into[at]
+            if len(edges) > self.n:  # for the same rest of the text, each better edge has a better segmentation
+                edges = sorted(edges, reverse=True)[: self.n]
+            for total, start, score, ids in edges:
+                heappush(heap, (-total - behind, start, behind + score, ids + path))
         return found
 
     def word(self, text: str) -> list[tuple[float, bytes]]:
@@ -109,8 +109,8 @@ class PieceLattice:
         # only words with the least loss from best to second best can change in the n best
         open_words = ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1)
         choices = [(0.0, {})]
-        for _, i in heapq.nsmallest(self.n - 1, open_words):
-            choices = heapq.nsmallest(self.n, [(loss + words[i][0][0] - score, chosen | {i: k})
+        for _, i in nsmallest(self.n - 1, open_words):
+            choices = nsmallest(self.n, [(loss + words[i][0][0] - score, chosen | {i: k})
                 for loss, chosen in choices for k, (score, _) in enumerate(words[i])], key=lambda x: x[0])
         total, ids = sum([w[0][0] for w in words]), [w[0][1] for w in words]
         out = []
