@@ -148,12 +148,20 @@ def token_sort_ratio(a: Column, b: Column) -> Column:
 
 
 class ChoiceSet:
-    """Choice strings prepared for scoring one value against all of them at once."""
+    """Choice strings prepared for scoring one value against all of them at once.
+
+    Choices over ``LONGEST`` characters are scored one by one, so that a few of
+    them don't widen the table of all.
+    """
+
+    LONGEST = 256
 
     def __init__(self, texts: list[str]):
         self.texts = texts
         self.lens = np.fromiter((len(t) for t in texts), dtype=np.int64, count=len(texts))
-        width = int(self.lens.max()) if len(texts) else 0
+        self.long = np.flatnonzero(self.lens > self.LONGEST)
+        texts = [t if len(t) <= self.LONGEST else "" for t in texts]
+        width = max(map(len, texts), default=0)
         self.codes = _codes(texts, width) if texts else np.zeros((0, 1), dtype=np.uint32)
         self.width = width
 
@@ -175,4 +183,7 @@ class ChoiceSet:
             u = v & m
             nv = ((v + u) | (v - u)) & full
             v = np.where(self.lens > j, nv, v)
-        return la - np.bitwise_count(v).astype(np.int64)
+        out = la - np.bitwise_count(v).astype(np.int64)
+        for i in self.long:
+            out[i] = lcs_python(value, self.texts[i])
+        return out

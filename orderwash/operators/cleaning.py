@@ -26,13 +26,6 @@ from orderwash.operators.relational import (
     value_counts,
 )
 
-# Stricter cutoffs to search before the final one (see operators.fuzzy.best_match).
-# None by default: the values to match are the distinct unknown codes or rare
-# labels, few enough that one pass at the final cutoff costs less than the
-# extra jobs of a tiered search.
-CODE_TIERS: tuple[float, ...] = ()
-LABEL_TIERS: tuple[float, ...] = ()
-
 
 def master_codes(master: DataFrame, code: str = "PCODE", order: str = "ID") -> DataFrame:
     """Distinct upper-cased master codes with the lowest master id holding each."""
@@ -61,7 +54,7 @@ def snap_codes(codes: DataFrame, master: DataFrame, cutoff: float = 60.0,
     best = best_match(
         orphans.select(F.col("code").alias("v"), F.col("code").alias("vt")), "v", "vt",
         choices.select(F.col("mcode").alias("c"), F.col("mcode").alias("ct"), "mid"), "c", "ct",
-        tie=["mid"], cutoff=cutoff, tiers=CODE_TIERS, below_cutoff=below_cutoff,
+        tie=["mid"], cutoff=cutoff, below_cutoff=below_cutoff,
     )
     return best.select(
         F.col("v").alias("code"), "score", "best",
@@ -70,8 +63,12 @@ def snap_codes(codes: DataFrame, master: DataFrame, cutoff: float = 60.0,
 
 
 def apply_mapping(df: DataFrame, col: str, mapping: DataFrame, key: str, value: str) -> DataFrame:
-    """Replace ``col`` by ``mapping.value`` where ``mapping.key`` equals it."""
-    m = mapping.select(F.col(key).alias("_mk"), F.col(value).alias("_mv"))
+    """Replace ``col`` by ``mapping.value`` where ``mapping.key`` equals it.
+
+    The mapping is written first: both sides then meet straight after a scan or
+    shuffle, where Spark can broadcast a small mapping and split hot keys.
+    """
+    m = cut_lineage(mapping.select(F.col(key).alias("_mk"), F.col(value).alias("_mv")))
     return (
         df.join(m, F.col(col) == F.col("_mk"), "left")
         .withColumn(col, F.coalesce(F.col("_mv"), F.col(col)))
@@ -95,7 +92,7 @@ def snap_labels(labels: DataFrame, col: str, min_count: int, cutoff: float = 60.
         rare.select(F.col("label").alias("v"), token_sort(F.col("label")).alias("vt")), "v", "vt",
         frequent.select(F.col("label").alias("c"), token_sort(F.col("label")).alias("ct"),
                         (-F.col("n")).alias("_negn"), F.col("label").alias("_lbl")), "c", "ct",
-        tie=["_negn", "_lbl"], cutoff=cutoff, tiers=LABEL_TIERS, below_cutoff=below_cutoff,
+        tie=["_negn", "_lbl"], cutoff=cutoff, below_cutoff=below_cutoff,
     )
     return rare.join(best.withColumnRenamed("v", "label"), "label", "left").select(
         "label", "n", "score", "best",
@@ -152,7 +149,7 @@ def impute_by_group(df: DataFrame, col: str, key: str, strategy: str = "mode",
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
     return (
-        df.join(donors.withColumnRenamed(key, "_dk"), F.col(key) == F.col("_dk"), "left")
+        df.join(cut_lineage(donors.withColumnRenamed(key, "_dk")), F.col(key) == F.col("_dk"), "left")
         .withColumn(col, F.coalesce(F.col(col), F.col("_fill")))
         .drop("_dk", "_fill")
     )
@@ -167,11 +164,12 @@ def singleton_repairs(df: DataFrame, col: str, group: str, order_by: Sequence[st
     (``fallback='keep'``) or set to null (``fallback='null'``).
     Adds ``_singleton`` marking the rows that held a singleton.
     """
-    singles = singleton_values(df, col).select(F.col(col).alias("_sv"), F.lit(True).alias("_singleton"))
+    # written first, like the donors below, so that Spark can split hot keys of the joins
+    singles = cut_lineage(singleton_values(df, col).select(F.col(col).alias("_sv"), F.lit(True).alias("_singleton")))
     marked = df.join(singles, F.col(col) == F.col("_sv"), "left").drop("_sv")
     marked = marked.withColumn("_singleton", F.coalesce("_singleton", F.lit(False)))
     donors = group_most_common(marked.filter(~F.col("_singleton")), group, col, order_by, out="_donor")
-    joined = marked.join(donors.withColumnRenamed(group, "_dg"), F.col(group) == F.col("_dg"), "left").drop("_dg")
+    joined = marked.join(cut_lineage(donors.withColumnRenamed(group, "_dg")), F.col(group) == F.col("_dg"), "left").drop("_dg")
     other = F.col(col) if fallback == "keep" else F.lit(None).cast(df.schema[col].dataType)
     repaired = F.when(F.col("_singleton"), F.coalesce(F.col("_donor"), other)).otherwise(F.col(col))
     return joined.withColumn("_before", F.col(col)).withColumn(col, repaired).drop("_donor")

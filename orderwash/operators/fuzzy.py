@@ -12,14 +12,10 @@ the surviving candidates are scored exactly.  The small plan of length pairs
 and segment layouts is computed on the driver from the sets of lengths
 present, which are bounded by the longest string, and broadcast.
 
-``best_match`` finds, for each value, the best-scoring choice with a tie order.
-When the choice set is small (its count is checked first), the choices are
-broadcast and every distinct value is scored against all of them with numpy
-inside ``mapInPandas``; this is exact at any cutoff and builds no pair table.
-Otherwise it uses ``similar_pairs``, optionally searching stricter cutoff
-tiers first so that loose cutoffs only see unresolved values (exact, as every
-tier sees all candidates above its cutoff); values that must also get their
-best score below the cutoff are then scored against every choice.
+``best_match`` finds, for each value, the best-scoring choice with a tie order,
+also below any cutoff.  Values and choices are dealt into blocks of bounded size,
+and each pair of blocks is scored with numpy in its own task; only the best
+choice of each value leaves it.  The work is one plan for any number of choices.
 """
 
 from __future__ import annotations
@@ -28,16 +24,19 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from orderwash.functions.similarity import ChoiceSet, lcs_udf, ratio_from_lcs
+from orderwash.operators.relational import assign_ids, order_struct
 from orderwash.session import cut_lineage
 
-# Largest choice set scored by broadcasting it to every task (strings, so a few MB).
-BROADCAST_CHOICES_LIMIT = 50_000
+# Values and choices that one task scores against each other.
+VALUE_BLOCK = 1_000
+CHOICE_BLOCK = 4_000
 
 _SEG = ArrayType(StructType([
     StructField("i", IntegerType()), StructField("p", IntegerType()), StructField("len", IntegerType()),
@@ -196,95 +195,53 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     )
 
 
-def _pick_best(pairs: DataFrame, value_id: str, choices: DataFrame, choice_id: str,
-               tie: Sequence[str | Column]) -> DataFrame:
-    """Best choice per value: highest score, then the choice tie order."""
-    tie_cols = [F.col(c) if isinstance(c, str) else c for c in tie]
-    ranked = pairs.join(choices.select(choice_id, F.struct(*tie_cols).alias("_tie")), choice_id)
-    return ranked.groupBy(value_id).agg(
-        F.max("score").alias("score"),
-        F.min_by(F.col(choice_id), F.struct(-F.col("score"), F.col("_tie"))).alias("best"),
-    )
-
+def _best_of_block(values: pd.DataFrame, choices: pd.DataFrame) -> pd.DataFrame:
+    """The best choice of a block for each value; the lowest rank wins ties."""
+    choices = choices.sort_values("rank")
+    ranks, prepared = choices["rank"].to_numpy(), ChoiceSet(choices["choice"].tolist())
+    scores, bests = [], []
+    for text in values["text"] if len(choices) else []:
+        total = prepared.lens + len(text)
+        ratio = np.where(total == 0, 100.0, 200.0 * prepared.lcs(text) / np.maximum(total, 1))
+        i = int(np.argmax(ratio))
+        scores.append(ratio[i])
+        bests.append(ranks[i])
+    return pd.DataFrame({"text": values["text"][: len(scores)], "score": scores, "rank": bests})
 
-def broadcast_best(values: DataFrame, value_id: str, value_text: str,
-                   choices: list[tuple], choice_type: str, cutoff: float, below_cutoff: bool) -> DataFrame:
-    """Best choice per value, each value scored against a broadcast choice list.
 
-    ``choices`` are ``(id, text)`` pairs already in tie order (earliest wins);
-    the list has a checked, small size.  Values are partitioned by Spark and
-    scored with numpy inside ``mapInPandas``; no pair table is built.
-    """
-    import pandas as pd
-
-    spark = values.sparkSession
-    ids = [c[0] for c in choices]
-    texts = [c[1] for c in choices]
-    shared = spark.sparkContext.broadcast((ids, texts))
-    id_type = values.schema[value_id].dataType.simpleString()
-    out_schema = f"{value_id} {id_type}, score double, best {choice_type}"
-
-    def score_batches(batches):
-        cids, ctexts = shared.value
-        cs = ChoiceSet(ctexts)
-        for pdf in batches:
-            scores, bests = [], []
-            for text in pdf[value_text].tolist():
-                lcs = cs.lcs(text)
-                total = cs.lens + len(text)
-                ratio = np.where(total == 0, 100.0, 200.0 * lcs / np.maximum(total, 1))
-                i = int(np.argmax(ratio)) if len(ratio) else -1
-                ok = i >= 0 and (below_cutoff or total[i] == 0 or 200 * lcs[i] >= cutoff * total[i])
-                scores.append(float(ratio[i]) if ok else None)
-                bests.append(cids[i] if ok else None)
-            yield pd.DataFrame({value_id: pdf[value_id], "score": scores, "best": bests})
-
-    return values.select(value_id, value_text).mapInPandas(score_batches, out_schema)
+def _dealt(df: DataFrame, text: str, own: str, blocks: int, other: str, copies: int) -> DataFrame:
+    """Rows in ``blocks`` blocks by the hash of their text, each block once for every block of the other side."""
+    return df.withColumn(own, F.pmod(F.xxhash64(text), F.lit(blocks))).withColumn(
+        other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1).cast("long"))))
 
 
 def best_match(values: DataFrame, value_id: str, value_text: str,
                choices: DataFrame, choice_id: str, choice_text: str,
-               tie: Sequence[str | Column], cutoff: float,
-               tiers: Sequence[float] = (), below_cutoff: bool = False) -> DataFrame:
+               tie: Sequence[str | Column], cutoff: float, below_cutoff: bool = False) -> DataFrame:
     """For each value: ``score`` and ``best`` choice id.
 
     Values with no choice at or above ``cutoff`` get null score and best,
     unless ``below_cutoff`` is set: then they get their true best below the
-    cutoff (null only when there are no choices).  A choice set within
-    ``BROADCAST_CHOICES_LIMIT`` (counted first) is broadcast and every value
-    is scored against it; a larger one is matched with the similarity join,
-    searching ``tiers`` (stricter cutoffs) first.
+    cutoff (null only when there are no choices).  ``tie`` orders choices of
+    equal score.
     """
-    distinct = cut_lineage(values.select(value_id, value_text).filter(F.col(value_text).isNotNull()).distinct())
-    n_choices = choices.count()
-    if n_choices <= BROADCAST_CHOICES_LIMIT:
-        tie_cols = [F.col(c) if isinstance(c, str) else c for c in tie]
-        ordered = choices.select(F.col(choice_id).alias("_c"), F.col(choice_text).alias("_t"),
-                                 F.struct(*tie_cols).alias("_tie")).orderBy("_tie").collect()
-        listed = [(r["_c"], r["_t"]) for r in ordered if r["_t"] is not None]
-        kind = choices.schema[choice_id].dataType.simpleString()
-        best = broadcast_best(distinct, value_id, value_text, listed, kind, cutoff, below_cutoff)
-        return values.select(value_id).distinct().join(best, value_id, "left")
-    found = []
-    remaining = distinct
-    passes = sorted({t for t in (*tiers, cutoff) if t >= cutoff}, reverse=True)
-    for k, t in enumerate(passes):
-        pairs = similar_pairs(remaining, choices, t, value_id, value_text, choice_id, choice_text)
-        best = _pick_best(pairs, value_id, choices, choice_id, tie)
-        if k + 1 < len(passes) or below_cutoff:
-            best = cut_lineage(best)
-            remaining = cut_lineage(remaining.join(best.select(value_id), value_id, "left_anti"))
-        found.append(best)
-    if below_cutoff and n_choices:
-        side = choices.select(choice_id, F.col(choice_text).alias("_ct"))
-        pairs = (
-            remaining.crossJoin(side)
-            .withColumn("_lcs", lcs_udf(F.col(value_text), F.col("_ct")))
-            .select(value_id, choice_id,
-                    ratio_from_lcs(F.col("_lcs"), F.length(value_text), F.length("_ct")).alias("score"))
-        )
-        found.append(_pick_best(pairs, value_id, choices, choice_id, tie))
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return values.select(value_id).distinct().join(out, value_id, "left")
+    values = cut_lineage(values.select(value_id, F.col(value_text).alias("text")).distinct())
+    ranked = cut_lineage(assign_ids(
+        choices.filter(F.col(choice_text).isNotNull())
+        .select(F.col(choice_id).alias("best"), F.col(choice_text).alias("choice"), order_struct(tie).alias("_tie")),
+        ["_tie"], name="rank").drop("_tie"))
+    texts = values.filter(F.col("text").isNotNull()).select("text").distinct()
+    n_values, n_choices = 1 + values.count() // VALUE_BLOCK, 1 + ranked.count() // CHOICE_BLOCK
+    blocks = ["value_block", "choice_block"]
+    found = (
+        _dealt(texts, "text", "value_block", n_values, "choice_block", n_choices).groupBy(*blocks)
+        .cogroup(_dealt(ranked.select("rank", "choice"), "choice", "choice_block", n_choices, "value_block", n_values)
+                 .groupBy(*blocks))
+        .applyInPandas(_best_of_block, "text string, score double, rank long")
+    )
+    best = found.groupBy("text").agg(F.max(F.struct("score", (-F.col("rank")).alias("first"))).alias("_b")).select(
+        "text", F.col("_b.score").alias("score"), (-F.col("_b.first")).alias("rank"))
+    if not below_cutoff:
+        best = best.filter(F.col("score") >= cutoff)
+    named = best.join(ranked.select("rank", "best"), "rank").select("text", "score", "best")
+    return values.join(named, "text", "left").select(value_id, "score", "best")

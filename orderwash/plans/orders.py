@@ -135,7 +135,8 @@ def web_name_per_account(web: DataFrame) -> DataFrame:
 
 def enrich_catalog(catalog: DataFrame, web: DataFrame) -> DataFrame:
     """Catalog CUSTNUM matched to a web INV becomes that account's name; others become text."""
-    names = web_name_per_account(web).select(F.col("INV").alias("_acct"), F.col("CUSTNUM").alias("_name"))
+    # written first, so that Spark can split the lines of an account that many share
+    names = cut_lineage(web_name_per_account(web).select(F.col("INV").alias("_acct"), F.col("CUSTNUM").alias("_name")))
     joined = catalog.join(names, catalog["CUSTNUM"] == names["_acct"], "left")
     return joined.withColumn("CUSTNUM", F.coalesce(F.col("_name"), F.col("CUSTNUM").cast("string"))).select(
         *CATALOG_COLUMNS, "file_name", "line_no"
@@ -166,10 +167,19 @@ def cleaned_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return clean_catalog(catalog_records(spark, folder), _master(spark, folder))
 
 
-def integrated(spark: SparkSession, folder: str) -> DataFrame:
+def _feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     web = cut_lineage(cleaned_web(spark, folder))
-    cat = cleaned_catalog(spark, folder)
-    return integrate(web, enrich_catalog(cat, web))
+    return web, enrich_catalog(cleaned_catalog(spark, folder), web)
+
+
+def integrated(spark: SparkSession, folder: str) -> DataFrame:
+    return integrate(*_feeds(spark, folder))
+
+
+def combined(spark: SparkSession, folder: str) -> DataFrame:
+    """Both cleaned feeds without a common number, for reports that need none."""
+    web, catalog = _feeds(spark, folder)
+    return web.unionByName(catalog)
 
 
 def parse_web_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ HAVING COUNT(*) > 1
 
 def units_by_category_channel_month(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and units per category, channel and calendar month."""
-    orders = O.integrate_orders(spark, folder).filter(F.col("DATE").isNotNull())
+    orders = O.combined(spark, folder).filter(F.col("DATE").isNotNull())
     return orders.groupBy(
         "CATALOG", "ORIGEN", F.year("DATE").cast("int").alias("year"), F.month("DATE").cast("int").alias("month")
     ).agg(F.count(F.lit(1)).alias("lines"), F.sum("QTY").cast("bigint").alias("units"))
@@ -34,7 +34,7 @@ def units_by_category_channel_month(spark: SparkSession, folder: str) -> DataFra
 
 def orders_per_channel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, units and date span per sales channel."""
-    orders = O.integrate_orders(spark, folder)
+    orders = O.combined(spark, folder)
     return orders.groupBy("ORIGEN").agg(
         F.count(F.lit(1)).alias("n"), F.sum("QTY").cast("bigint").alias("units"),
         F.min("DATE").alias("first_date"), F.max("DATE").alias("last_date"),
@@ -43,12 +43,12 @@ def orders_per_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The first five integrated orders by ID."""
-    return O.integrate_orders(spark, folder).orderBy("ID").limit(5)
+    return O.integrated(spark, folder).select(*O.INTEGRATED_COLUMNS).orderBy("ID").limit(5)
 
 
 def approx_quantity_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quartiles of QTY per channel (rank error well under 1%)."""
-    orders = O.integrate_orders(spark, folder).filter(F.col("QTY").isNotNull())
+    orders = O.combined(spark, folder).filter(F.col("QTY").isNotNull())
     q = F.percentile_approx(F.col("QTY").cast("double"), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return orders.groupBy("ORIGEN").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "ORIGEN", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")
@@ -57,7 +57,7 @@ def approx_quantity_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct customers and products per channel and year."""
-    orders = O.integrate_orders(spark, folder).filter(F.col("DATE").isNotNull())
+    orders = O.combined(spark, folder).filter(F.col("DATE").isNotNull())
     return orders.groupBy("ORIGEN", F.year("DATE").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("CUSTNUM", DISTINCT_RSD).cast("double").alias("customers"),

@@ -167,24 +167,29 @@ def positional_fact_rows(orders: DataFrame, keys: DataFrame, existing_facts: Dat
 # ---------------------------------------------------------------- load
 
 
+def insert_absent(wh: Warehouse, table: str, key: str, rows: DataFrame) -> DataFrame:
+    """Append the rows whose key the dimension lacks; returns them."""
+    fresh = cut_lineage(rows.join(wh.read(table).select(key), key, "left_anti").select(*rows.columns))
+    wh.append(table, fresh)
+    return fresh
+
+
+def insert_customers(wh: Warehouse, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Append new customer names; returns the customers held before and the new ones."""
+    existing = cut_lineage(wh.read("dim_customers"))
+    fresh = cut_lineage(new_customer_rows(orders, existing))
+    wh.append("dim_customers", fresh)
+    return existing, fresh
+
+
 def load(orders: DataFrame, master: DataFrame, wh: Warehouse, positional: bool = False) -> tuple[DataFrame, dict]:
     """Append new dates, products, customers, then facts.  Returns the new facts and row counts."""
     orders = cut_lineage(orders)
     counts: dict[str, int] = {}
 
-    dates = cut_lineage(dim_date_rows(orders).join(wh.read("dim_date").select("date_id"), "date_id", "left_anti"))
-    wh.append("dim_date", dates)
-    counts["dim_date"] = dates.count()
-
-    products = cut_lineage(
-        dim_product_rows(orders, master).join(wh.read("dim_products").select("product_id"), "product_id", "left_anti")
-    )
-    wh.append("dim_products", products)
-    counts["dim_products"] = products.count()
-
-    existing_customers = cut_lineage(wh.read("dim_customers"))
-    customers = cut_lineage(new_customer_rows(orders, existing_customers))
-    wh.append("dim_customers", customers)
+    counts["dim_date"] = insert_absent(wh, "dim_date", "date_id", dim_date_rows(orders)).count()
+    counts["dim_products"] = insert_absent(wh, "dim_products", "product_id", dim_product_rows(orders, master)).count()
+    existing_customers, customers = insert_customers(wh, orders)
     counts["dim_customers"] = customers.count()
 
     keys = customer_keys(existing_customers, customers)
@@ -220,18 +225,19 @@ def load_facts_positional(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Calendar attributes of every date observed in the integrated orders."""
-    return dim_date_rows(O.integrated(spark, folder))
+    """Calendar attributes of every date observed in the orders, inserted into the date dimension."""
+    return insert_absent(seeded_warehouse(spark, folder), "dim_date", "date_id", dim_date_rows(O.combined(spark, folder)))
 
 
 def build_dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ordered product code with its first category and the master's attributes."""
-    return dim_product_rows(O.integrated(spark, folder), T.product_master(spark, folder))
+    """Each ordered product code with its first category and the master's attributes, inserted into its dimension."""
+    rows = dim_product_rows(O.integrated(spark, folder), T.product_master(spark, folder))
+    return insert_absent(seeded_warehouse(spark, folder), "dim_products", "product_id", rows)
 
 
 def build_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """New customer names of the integrated orders with their new surrogate keys."""
-    return new_customer_rows(O.integrated(spark, folder), T.warehouse_customers(spark, folder))
+    """New customer names of the integrated orders with their new keys, appended to the customer dimension."""
+    return insert_customers(seeded_warehouse(spark, folder), cut_lineage(O.integrated(spark, folder)))[1]
 
 
 # ---------------------------------------------------------------- checks and reports

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -59,12 +59,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in order, cast; absent columns become nulls."""
-    have = set(df.columns)
-    return df.select(*[
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+    """Select the schema's columns in order, cast; absent columns become nulls.
+
+    Names match without regard to case and outer blanks; an exact match goes first.
+    """
+    have = {c.strip().lower(): c for c in df.columns} | {c: c for c in df.columns}
+
+    def source(name: str) -> Column:
+        found = have.get(name, have.get(name.lower()))
+        return F.lit(None) if found is None else df[f"`{found}`"]
+
+    return df.select(*[source(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def is_missing_path(err: Exception) -> bool:

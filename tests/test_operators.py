@@ -9,6 +9,7 @@ from orderwash.functions.similarity import lcs_python
 from orderwash.operators import cleaning as C
 from orderwash.operators import relational as R
 from orderwash.operators.clustering import greedy_leaders
+from orderwash.operators import fuzzy
 from orderwash.operators.fuzzy import similar_pairs
 from orderwash.operators.profiling import exact_quantiles
 
@@ -160,3 +161,43 @@ def test_exact_quantiles_match_numpy(spark):
     for col in ("x", "y"):
         vals = np.array([v for _, c, v in rows if c == col])
         assert np.allclose(got[col], np.quantile(vals, [0.25, 0.5, 0.75]))
+
+
+def test_best_match_over_several_blocks_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "VALUE_BLOCK", 20)
+    monkeypatch.setattr(fuzzy, "CHOICE_BLOCK", 15)
+    rng = random.Random(5)
+
+    def word():
+        return "".join(rng.choice("abcd") for _ in range(rng.choice([0, 1, 4, 8, 12, 300])))
+
+    values, choices = sorted({word() for _ in range(70)}), sorted({word() for _ in range(60)})
+    left = spark.createDataFrame([(v, v) for v in values] + [("missing", None)], "v string, vt string")
+    right = spark.createDataFrame([(c, i % 7, c) for i, c in enumerate(choices)], "c string, n int, ct string")
+
+    def score(a, b):
+        return 200.0 * lcs_python(a, b) / (len(a) + len(b)) if a or b else 100.0
+
+    for cutoff, below in ((60, False), (60, True)):
+        got = {r.v: (r.score, r.best) for r in
+               fuzzy.best_match(left, "v", "vt", right, "c", "ct", ["n", "c"], cutoff, below_cutoff=below).collect()}
+        want = {"missing": (None, None)}
+        for v in values:
+            s, _, best = min((-score(v, c), (i % 7, c), c) for i, c in enumerate(choices))
+            want[v] = (-s, best) if below or -s >= cutoff else (None, None)
+        assert got == want
+
+
+def test_best_match_without_choices(spark):
+    left = spark.createDataFrame([("a", "a")], "v string, vt string")
+    none = spark.createDataFrame([], "c string, ct string")
+    (row,) = fuzzy.best_match(left, "v", "vt", none, "c", "ct", ["c"], 60, below_cutoff=True).collect()
+    assert (row.score, row.best) == (None, None)
+
+
+def test_headers_match_without_regard_to_case(spark):
+    from orderwash.sources import tables as T
+
+    df = spark.createDataFrame([(7, "Nord")], "`CUSTOMER_ID ` long, Customer_Name string")
+    (row,) = T.conform(df, T.CUSTOMERS_SCHEMA).collect()
+    assert (row.customer_id, row.customer_name) == (7, "Nord")
