@@ -2,9 +2,10 @@
 
 Paragraphs pass points for their length and commas to the elements above them,
 discounted by the share of their text that is links.  The best container is
-kept, together with those of its siblings that score well, and its blocks are
-joined in page order.  Parts that never hold an article (navigation, forms,
-scripts and the like) are left out wherever they stand.
+kept, together with those of its siblings that score well or are plain text
+with few links (a heading, an opening paragraph, a short section), and its
+blocks are joined in page order.  Parts that never hold an article (navigation,
+forms, scripts and the like) are left out wherever they stand.
 
 A missing or empty page, or one without text, gives an empty text.  Markup that
 is cut off or not closed is read as far as it goes.  Each row is handled by
@@ -35,6 +36,11 @@ _BESIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|cookies?|consent|disqus|discussion|footer|header|masthead"
     r"|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sharing|sidebar|social"
     r"|sponsored|sponsor|subscribe|toolbar|widget|complementary|contentinfo|search|login|signup)(?:$|[\s_-])", re.IGNORECASE)
+#: The same for an element that by its kind is an article: only readers' comments and adverts are written as such.
+_COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply|adverts?|advertisements?|sponsored|promo)(?:$|[\s_-])", re.IGNORECASE)
+#: Siblings of the best container that stay even if they are short, when at most this share of their text is links.
+_PLAIN = _PARAGRAPHS | {"section", "figure", "ul", "ol", "dl", "table"}
+_FEW_LINKS = 0.25
 _WHITE = re.compile(r"\s+")
 
 
@@ -71,7 +77,8 @@ class _Tree(HTMLParser):
             self._close(_ENDS[tag], _LISTS)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        beside = tag not in ("html", "body", "article", "main") and (hidden or bool(names and _BESIDE.search(names)))
+        ways = None if tag in ("html", "body", "main") else _COMMENT if tag == "article" else _BESIDE
+        beside = ways is not None and (hidden or bool(names and ways.search(names)))
         node = _Element(tag, self.at, beside or tag in _OUTSIDE and not (tag == "header" and self._in_article()))
         self.at.parts.append(node)
         if tag not in _VOID:
@@ -140,6 +147,10 @@ def _text(node: _Element) -> list[str]:
     return out
 
 
+def _is_plain(node: _Element) -> bool:
+    return node.tag in _PLAIN and _length(node, links_only=True) <= _FEW_LINKS * _length(node)
+
+
 def main_text(html: str) -> str:
     """The article of one page, one line for each block."""
     tree = _Tree()
@@ -153,7 +164,7 @@ def main_text(html: str) -> str:
     if best.parent is not None:
         good = max(1.0, best.points / 5)
         kept = [part for part in best.parent.parts if part is best or not isinstance(part, str)
-                and not part.outside and part.tag in _BLOCKS and part.points >= good]
+                and not part.outside and part.tag in _BLOCKS and (part.points >= good or _is_plain(part))]
     lines = "".join(piece for node in kept for piece in ["\n", *_text(node), "\n"]).split("\n")
     return "\n".join(line for line in (_WHITE.sub(" ", x).strip() for x in lines) if line)
 

@@ -37,3 +37,13 @@ def test_article_without_its_surroundings(spark):
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert [r.text for r in got][:3] == [want, "", ""]
     assert all(r.n_chars == len(r.text) for r in got)
+
+
+def test_short_siblings_of_the_article_stay():
+    # made up for the test
+    long = "Words of a story, one after another, until the paragraph is long enough. "
+    page = f"""<div><h1>Title</h1><p>Short intro.</p><div class="body">{f"<p>{long * 3}</p>" * 4}</div>
+      <section><p>Last words.</p></section><ul><li><a href="x">Another story</a></li></ul>
+      <article class="comment"><p>{long * 9}</p></article></div>"""
+    lines = main_text.main_text(page).split("\n")
+    assert lines[:2] == ["Title", "Short intro."] and lines[-1] == "Last words." and len(lines) == 7
