@@ -9,7 +9,9 @@ for chance collisions, and full sets confirm each link.
 Equal sets count as one node, so copies cost nothing.  In each band bucket the
 nodes are first compared with one centre only; as soon as these links connect a
 bucket, it is done.  Only nodes that remain apart from the rest of a bucket are
-compared with its other members of similar size, by their sketches.
+compared with its other members of similar size, by their sketches.  There a
+second sketch, one parity bit for each of 2,048 parts of a set, rules out pairs
+without error: two sets differ in at least as many shingles as in parities.
 
 With 32 bands of 5 registers, two texts at the threshold of 0.8 miss each other
 with a chance of about 3 in a million, more similar ones with less.
@@ -41,6 +43,8 @@ SIMILAR = 80
 #: Pairs whose estimate is lower aren't confirmed; it lies four standard errors below 80.
 LEAST_ESTIMATE = 0.66
 
+PARITIES = 2048
+
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
 _EMPTY = np.uint16(0xFFFF)
@@ -90,6 +94,12 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each part of a set whether it has an odd number of shingles, 64 parts a number."""
+    part = (shingles & np.uint64(PARITIES - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=PARITIES) & 1).astype(np.uint8)).view(np.uint64)
+
+
 def band_keys(registers: np.ndarray) -> np.ndarray:
     """One hash for each band that holds anything."""
     rows = registers.reshape(BANDS, ROWS)
@@ -120,42 +130,59 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _sketches(width: int):
     def sketches(texts: pa.Array) -> pa.Array:
-        sizes, nodes, registers = [], [], []
+        sizes, nodes, registers, odd = [], [], [], []
         for s in _sets(texts, width):
             sizes.append(len(s))
             nodes.append(blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
             registers.append(sketch(s))
+            odd.append(parities(s).tobytes())
         return pa.StructArray.from_arrays([
             pa.array(sizes, pa.int64()),
             pa.array(nodes, pa.binary()),
             pa.array([band_keys(r).view(np.int64) for r in registers], pa.list_(pa.int64())),
             pa.array([r.tobytes() for r in registers], pa.binary()),
-        ], ["n_shingles", "node", "bands", "registers"])
+            pa.array(odd, pa.binary()),
+        ], ["n_shingles", "node", "bands", "registers", "parities"])
 
-    return F.arrow_udf(sketches, "n_shingles long, node binary, bands array<long>, registers binary")
+    return F.arrow_udf(sketches, "n_shingles long, node binary, bands array<long>, registers binary, parities binary")
 
 
-def _likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _likely_pairs(batches: Iterator[pa.RecordBatch], best_only: bool) -> Iterator[pa.RecordBatch]:
     """Pairs in the buckets, sorted by band and size, that sketches call similar and no link connects yet.
 
     Each node outside its bucket's main component is compared with the nodes of
-    fitting size; only likely pairs leave the task.
+    fitting size; only likely pairs leave the task, each with an upper bound
+    of its similarity and whether ``b`` is in the main component.  With ``best_only`` these are a
+    node's best pair with the main component and its best pair with others.
     """
     def pairs(bucket: pa.Table) -> pa.RecordBatch:
         size, label = bucket["size"].to_numpy(), np.array(bucket["label"].to_pylist(), object)
         registers = np.frombuffer(b"".join(bucket["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        odd = np.frombuffer(b"".join(bucket["parities"].to_pylist()), np.uint64).reshape(len(size), -1)
         aside = label != bucket["main"][0].as_py()
         low = np.searchsorted(size, np.ceil(size * SIMILAR / 100))
         high = np.searchsorted(size, np.floor(size * 100 / SIMILAR), side="right")
-        left, right = [], []
+        left, right, likeness = [], [], []
         for i in np.flatnonzero(aside):
-            near = estimate(registers[low[i] : high[i]], registers[i : i + 1]) >= LEAST_ESTIMATE
-            j = low[i] + np.flatnonzero(near)
+            j = np.arange(low[i], high[i])
             j = j[(label[j] != label[i]) & (~aside[j] | (j < i))]
+            apart, both = np.bitwise_count(odd[j] ^ odd[i]).sum(1, dtype=np.int64), size[j] + size[i]
+            most_alike = (both - apart) / (both + apart)  # the similarity if the sets differ in no more than that
+            fits = 100 * (both - apart) >= SIMILAR * (both + apart)
+            fits[fits] = estimate(registers[j[fits]], registers[i : i + 1]) >= LEAST_ESTIMATE
+            j, most_alike = j[fits], most_alike[fits]
+            if best_only:
+                groups = (np.flatnonzero(aside[j]), np.flatnonzero(~aside[j]))
+                best = np.array([x[most_alike[x].argmax()] for x in groups if len(x)], np.int64)
+                j, most_alike = j[best], most_alike[best]
             left.append(np.full(len(j), i))
             right.append(j)
+            likeness.append(most_alike)
+        left, right = np.concatenate(left), np.concatenate(right)
+        node = bucket["node"].combine_chunks()
         return pa.RecordBatch.from_arrays([
-            bucket["node"].combine_chunks().take(pa.array(np.concatenate(x), pa.int64())) for x in (left, right)], ["a", "b"])
+            node.take(pa.array(left, pa.int64())), node.take(pa.array(right, pa.int64())),
+            pa.array(np.concatenate(likeness)), pa.array(~aside[right])], ["a", "b", "alike", "in_main"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -191,6 +218,21 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         .where(_similar(width)("text_a", "text_b")).select("a", "b"))
 
 
+def _unconnected(members: DataFrame, nodes: DataFrame, labels: DataFrame, best_only: bool) -> DataFrame:
+    """Likely pairs (a, b) of nodes that share a band but no component; with ``best_only`` at most two for each ``a``."""
+    placed = cut_lineage(members.join(labels, "node", "left")
+        .select("band", "node", "size", F.coalesce("label", "node").alias("label")))
+    main = cut_lineage(placed.groupBy("band", "label").agg(F.count("*").alias("n"))
+        .groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
+        .where("labels > 1").select("band", F.col("top.label").alias("main")))
+    likely = (placed.join(main, "band").join(nodes.select("node", "registers", "parities"), "node")
+        .repartition("band").sortWithinPartitions("band", "size")
+        .mapInArrow(lambda batches: _likely_pairs(batches, best_only), "a binary, b binary, alike double, in_main boolean"))
+    if best_only:
+        likely = likely.groupBy("a", "in_main").agg(F.max(F.struct("alike", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    return cut_lineage(likely.select("a", "b").distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     """Groups of linked documents: doc_id, n_shingles, component_id (the smallest doc_id in reach) and kept.
 
@@ -200,7 +242,7 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     sketches = cut_lineage(docs.select("doc_id", _sketches(width)("text").alias("s")).select("doc_id", "s.*"))
     nodes = cut_lineage(sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"),
-        F.first("registers").alias("registers")))
+        F.first("registers").alias("registers"), F.first("parities").alias("parities")))
 
     # the centre of a bucket is the member that meets most others in all its bands: in a family
     # of near copies that is the text which the others vary, so most of them link with it directly
@@ -221,18 +263,12 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
     links = _confirmed(stars.select(F.col("node").alias("a"), F.col("best.centre").alias("b")), texts, width)
     labels = connected_components(links)
 
-    # what is left: nodes in a bucket that most of its other members don't connect with
-    placed = cut_lineage(members.join(labels, "node", "left")
-        .select("band", "node", "size", F.coalesce("label", "node").alias("label")))
-    main = cut_lineage(placed.groupBy("band", "label").agg(F.count("*").alias("n"))
-        .groupBy("band").agg(F.max(F.struct("n", "label")).alias("top"), F.count("*").alias("labels"))
-        .where("labels > 1").select("band", F.col("top.label").alias("main")))
-    likely = cut_lineage(placed.join(main, "band").join(nodes.select("node", "registers"), "node")
-        .repartition("band").sortWithinPartitions("band", "size")
-        .mapInArrow(_likely_pairs, "a binary, b binary").distinct())
-    more = _confirmed(likely, texts, width)
-    if not more.isEmpty():
-        labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
+    # what is left: nodes in a bucket that most of its other members don't connect with; the best
+    # pair of each node connects most of them, so that few nodes need all their pairs confirmed
+    for best_only in (True, False):
+        more = _confirmed(_unconnected(members, nodes, labels, best_only), texts, width)
+        if not more.isEmpty():
+            labels = connected_components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).union(more))
 
     labelled = cut_lineage(nodes.select("node", "least_id").join(labels, "node", "left")
         .select("node", "least_id", F.coalesce("label", "node").alias("label")))
