@@ -2,9 +2,12 @@
 
 A classifier learnt from a labelled table gives each document its share in
 every domain.  Each document then gets a rate, the number of times it should
-be seen, such that the expected tokens of each domain meet the target.  The
-rates are the solution of a least-squares problem under a lower bound, found by
-projected gradient descent: one small sum over all documents a step.
+be seen, such that the expected tokens of each domain meet the target.  Of all
+such rates under a lower bound, those nearest to 1 in the least-squares sense
+are taken.  They follow from one number for each domain, its pull, which is
+found by projected gradient steps scaled by the second derivative (Newton's
+method): a scarce domain needs no more steps than others, and a step is one small
+sum over all documents.  Targets that no rates can meet are logged.
 
 The classifier compares byte pairs within segments of a text, so a text in two
 languages gets a share in both.  It is fitted on at most ``SAMPLE_ROWS``
@@ -15,6 +18,7 @@ are separate documents, and equal texts always get equal rates.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,12 +29,17 @@ from pyspark.sql import functions as F
 from orderwash.llm.frames import table, text_or_empty, utf8
 from orderwash.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 16 << 10
 SEGMENT = 256
-MOST_STEPS = 60
-#: The largest miss, as a share of all tokens, at which descent ends.
+#: The largest miss, as a share of a domain's target, at which the search ends.
 CLOSE_ENOUGH = 1e-3
+#: Weight of the pulls against the misses; keeps pulls finite if targets cannot be met.
+_RIDGE = 1e-9
+#: Parts of a step that are tried in one pass over the documents.
+_PARTS = 0.25 ** np.arange(16)
 
 #: Share of tokens that each language should have.
 LANGUAGE_TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
@@ -79,19 +88,17 @@ def memberships(model: np.ndarray, data: np.ndarray, bounds: np.ndarray, most: i
     return tokens, shares
 
 
-def _rates(shares: np.ndarray, steps: list[np.ndarray], least: float) -> np.ndarray:
-    """The rates after the given steps; each follows from a document's own shares."""
-    rates = np.ones(len(shares))
-    for step in steps:
-        rates = np.maximum(least, rates - shares @ step)
-    return rates
+def _rates(shares: np.ndarray, pull: np.ndarray, least: float) -> np.ndarray:
+    """The rates under the pull of each domain; each follows from a document's own shares."""
+    return np.maximum(least, 1 - shares @ pull)
 
 
-def fit_rates(docs: DataFrame, model: np.ndarray, targets: np.ndarray, least: float = 0.0) -> list[np.ndarray]:
-    """Descend until the expected tokens of all domains meet ``targets``; returns the steps.
+def fit_rates(docs: DataFrame, model: np.ndarray, targets: np.ndarray, least: float = 0.0) -> np.ndarray:
+    """The pull of each domain with which the expected tokens of all domains meet ``targets``.
 
-    The total stays what it is, unless ``least`` is above 0: then it grows so
-    far that no domain has to shrink below that rate.
+    The total stays what it is, unless ``least`` is above 0: then it is free, as
+    scarce domains can only grow.  A domain that no document holds enough of is
+    left out, and the others share its target.
     """
     def weigh(texts: pa.Array) -> pa.Array:
         tokens, shares = memberships(model, *utf8(texts))
@@ -99,38 +106,58 @@ def fit_rates(docs: DataFrame, model: np.ndarray, targets: np.ndarray, least: fl
 
     weights = cut_lineage(docs.select(F.arrow_udf(weigh, "tokens long, shares array<double>")(text_or_empty()).alias("w"))
         .select("w.*").where("tokens > 0"))
-    domains, steps = len(targets), []
-
-    def totals() -> np.ndarray:
+    domains, targets = len(targets), targets / targets.sum()
+    everything, *most = weights.agg(F.sum("tokens"), *(F.max(F.col("shares")[d]) for d in range(domains))).first()
+    pull = np.zeros(domains)
+    if not everything:
+        return pull
+    present = np.array(most) >= np.minimum(targets, 0.5)
+    if not (goal := targets * present).any():
+        present, goal = np.ones(domains, bool), targets
+    goal = goal / goal.sum()
+    # tokens of a domain are compared with its part of the sum if that is free, else of the sum as it is
+    free, fixed = (goal, 0 * goal) if least else (0 * goal, goal)
+
+    def measure(pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of ``pulls``: the value to maximise, the tokens of the domains, and the second derivative."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(domains)
+            total = np.zeros((len(pulls), 1 + domains + domains**2))
             for batch in batches:
                 shares = batch.column("shares").flatten().to_numpy().reshape(-1, domains)
-                total += (batch.column("tokens").to_numpy() * _rates(shares, steps, least)) @ shares
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(domains)), pa.array(total)], ["domain", "tokens"])
-
-        sums = weights.mapInArrow(add, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
-        return np.array([x for _, x in sorted(map(tuple, sums))] or np.zeros(domains))
-
-    now = totals()
-    if not (everything := now.sum()):
-        return steps
-    share = now / everything
-    wanted = targets / targets.sum() * (max(1.0, least * (share / targets * targets.sum()).max()) if least else 1.0)
-    # no domain's share of the second derivative is above the share of the largest
-    pace = 1 / share.max()
-    while len(steps) < MOST_STEPS and np.abs(miss := now / everything - wanted).max() > CLOSE_ENOUGH:
-        steps.append(pace * miss)
-        now = totals()
-    return steps
-
-
-def mixing_rate(model: np.ndarray, steps: list[np.ndarray], least: float = 0.0) -> Column:
+                tokens = batch.column("tokens").to_numpy()[:, None] / everything
+                off = (shares - free) * present
+                pulled = off @ pulls.T
+                rates = np.maximum(least, 1 - pulled)
+                total[:, 0] += (tokens * ((rates - 1) ** 2 / 2 + rates * pulled)).sum(0)
+                total[:, 1 : 1 + domains] += (tokens * rates).T @ shares
+                total[:, 1 + domains :] += (tokens * (1 - pulled >= least)).T @ (off[:, :, None] * off[:, None]).reshape(len(off), -1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "total"])
+
+        sums = weights.mapInArrow(add, "at long, total double").groupBy("at").agg(F.sum("total")).collect()
+        value, mix, curve = np.split(np.array([x for _, x in sorted(map(tuple, sums))]).reshape(len(pulls), -1), [1, 1 + domains], 1)
+        return value[:, 0] - pulls @ fixed - _RIDGE / 2 * (pulls**2).sum(1), mix, curve.reshape(-1, domains, domains)
+
+    (value,), (mix,), (curve,) = measure(pull[None])
+    while (np.abs(miss := (mix - free * mix.sum() - fixed) * present) > CLOSE_ENOUGH * goal.clip(CLOSE_ENOUGH)).any():
+        tried = pull + _PARTS[:, None] * np.linalg.solve(curve + _RIDGE * np.eye(domains), miss - _RIDGE * pull)
+        values, mixes, curves = measure(tried)
+        best = values.argmax()
+        if values[best] - value <= 1e-12 * abs(value):
+            break
+        pull, value, mix, curve = tried[best], values[best], mixes[best], curves[best]
+    mix = mix / mix.sum()
+    if (np.abs(mix - targets) > 0.01 * targets.clip(0.01)).any():
+        log.warning("no rates meet the target shares %s; the nearest mix has %s", targets.round(4).tolist(), mix.round(4).tolist())
+    # the shares of a document come to 1, so what all domains have in common can be part of each pull
+    return pull - free @ pull
+
+
+def mixing_rate(model: np.ndarray, pull: np.ndarray, least: float = 0.0) -> Column:
     """Tokens, domain shares and rate of a text, as a struct column."""
     def rate(texts: pa.Array) -> pa.Array:
         tokens, shares = memberships(model, *utf8(texts))
         return pa.StructArray.from_arrays([
-            pa.array(tokens), pa.array(list(shares), pa.list_(pa.float64())), pa.array(_rates(shares, steps, least))],
+            pa.array(tokens), pa.array(list(shares), pa.list_(pa.float64())), pa.array(_rates(shares, pull, least))],
             ["n_tokens", "shares", "rate"])
 
     return F.arrow_udf(rate, "n_tokens long, shares array<double>, rate double")(text_or_empty())

@@ -66,3 +66,25 @@ def test_rates_meet_the_targets(spark, no_docs):
     mixed = mixing.mix_documents(docs, docs, targets)
     assert mixed.columns == docs.columns and mixed.select("doc_id").distinct().count() == len(rows)
     assert mixing.mix_documents(no_docs, docs, targets).count() == 0
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+@pytest.mark.parametrize("sizes", [(970, 10, 10, 10), (5000, 300, 299, 1)])
+def test_scarce_domains_meet_their_targets(spark, sizes, least, caplog):
+    texts = {lang: f"{letter * 3} " * 10 for lang, letter in zip(mixing.LANGUAGE_TARGETS, "abcd", strict=True)}  # made-up languages
+    labelled = spark.createDataFrame(list(texts.items()), "lang string, text string")
+    rows = [(text,) for text, n in zip(texts.values(), sizes, strict=True) for _ in range(n)]
+    docs = spark.createDataFrame(rows, "text string")
+    got = docs.select(mixing.rate_by_language(docs, labelled, mixing.LANGUAGE_TARGETS, least).alias("m")).select("m.*").toPandas()
+    mix = (got.n_tokens * got.rate) @ np.stack(got.shares)
+    np.testing.assert_allclose(mix / mix.sum(), list(mixing.LANGUAGE_TARGETS.values()), rtol=0.005)
+    assert got.rate.min() >= least and (least or mix.sum() == pytest.approx(got.n_tokens.sum(), rel=0.005))
+    assert not caplog.records
+
+
+def test_targets_that_cannot_be_met_are_logged(spark, caplog):
+    labelled = spark.createDataFrame([("aaa " * 10, "en"), ("bbb " * 10, "de"), ("ccc " * 10, "fr")], "text string, lang string")  # made up
+    docs = labelled.where("lang != 'fr'")
+    got = docs.select(mixing.rate_by_language(docs, labelled, {"en": 0.6, "de": 0.2, "fr": 0.2}).alias("m")).select("m.rate").toPandas()
+    assert sorted(got.rate) == pytest.approx([0.5, 1.5], rel=0.01)
+    assert "no rates meet" in caplog.text
