@@ -5,7 +5,9 @@ discounted by the share of their text that is links.  The best container is
 kept, together with those of its siblings that score well or are plain text
 with few links (a heading, an opening paragraph, a short section), and its
 blocks are joined in page order.  Parts that never hold an article (navigation,
-forms, scripts and the like) are left out wherever they stand.
+scripts and the like) are left out wherever they stand.  So are forms and parts
+named like something beside the article, unless the article itself stands in them:
+some sites wrap a whole page in a form or in a "has-sidebar" element.
 
 A missing or empty page, or one without text, gives an empty text.  Markup that
 is cut off or not closed is read as far as it goes.  Each row is handled by
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from orderwash.llm.frames import table, text_or_empty
 
 #: Elements that never hold the article.
-_OUTSIDE = set("nav header footer aside form button select textarea script style template noscript iframe svg math object head dialog menu".split())
+_OUTSIDE = set("nav header footer aside button select textarea script style template noscript iframe svg math object head dialog menu".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = set("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _PARAGRAPHS = set("p pre h1 h2 h3 h4 h5 h6 li dd dt td blockquote figcaption".split())
@@ -38,6 +40,9 @@ _BESIDE = re.compile(
     r"|sponsored|sponsor|subscribe|toolbar|widget|complementary|contentinfo|search|login|signup)(?:$|[\s_-])", re.IGNORECASE)
 #: The same for an element that by its kind is an article: only readers' comments and adverts are written as such.
 _COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply|adverts?|advertisements?|sponsored|promo)(?:$|[\s_-])", re.IGNORECASE)
+#: Names of the head of an article, which holds its title.
+_TITLE = re.compile(r"(?:article|blog|content|entry|news|page|post|story|title)[_-]+header\b", re.IGNORECASE)
+_HEADER = re.compile(r"(?:^|(?<=[\s_-]))header(?=$|[\s_-])", re.IGNORECASE)
 #: Siblings of the best container that stay even if they are short, when at most this share of their text is links.
 _PLAIN = _PARAGRAPHS | {"section", "figure", "ul", "ol", "dl", "table"}
 _FEW_LINKS = 0.25
@@ -45,10 +50,10 @@ _WHITE = re.compile(r"\s+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "points", "outside")
+    __slots__ = ("tag", "parent", "parts", "points", "outside", "named")
 
-    def __init__(self, tag: str, parent: _Element | None, outside: bool = False):
-        self.tag, self.parent, self.parts, self.points, self.outside = tag, parent, [], 0.0, outside
+    def __init__(self, tag: str, parent: _Element | None, outside: bool = False, named: str = ""):
+        self.tag, self.parent, self.parts, self.points, self.outside, self.named = tag, parent, [], 0.0, outside, named
 
 
 class _Tree(HTMLParser):
@@ -57,6 +62,7 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", None)
+        self.doubtful = False
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
         """Leave the innermost open element of one of these kinds, unless one of ``stop`` is around it."""
@@ -78,16 +84,24 @@ class _Tree(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         ways = None if tag in ("html", "body", "main") else _COMMENT if tag == "article" else _BESIDE
-        beside = ways is not None and (hidden or bool(names and ways.search(names)))
-        node = _Element(tag, self.at, beside or tag in _OUTSIDE and not (tag == "header" and self._in_article()))
+        if names and ways is _BESIDE and _HEADER.search(names):
+            names = (_HEADER if self._within("article") else _TITLE).sub("", names)
+        # what a form or a name leaves out is looked at again when the page is complete
+        named = "form" if tag == "form" else "" if ways is None or not names or not ways.search(names) else "comment" if _COMMENT.search(names) else "beside"
+        outside = (ways is not None and hidden or tag in _OUTSIDE and not (tag == "header" and self._within("article"))
+            or tag in ("label", "legend") and self._within("form"))
+        if outside or tag == "article":  # for good
+            outside, named = outside or bool(named), ""
+        node = _Element(tag, self.at, outside or bool(named), named)
+        self.doubtful |= bool(named)
         self.at.parts.append(node)
         if tag not in _VOID:
             self.at = node
 
-    def _in_article(self) -> bool:
+    def _within(self, tag: str) -> bool:
         node = self.at
         while node is not None:
-            if node.tag == "article":
+            if node.tag == tag:
                 return True
             node = node.parent
         return False
@@ -112,6 +126,46 @@ def _length(node: _Element, links_only: bool = False) -> int:
     return total
 
 
+def _readmit(root: _Element) -> None:
+    """Take back forms and named parts that the article stands in."""
+    order, todo = [], [root]
+    while todo:
+        order.append(node := todo.pop())
+        todo += [part for part in node.parts if not isinstance(part, str) and (not part.outside or part.named)]
+    # characters beside links: all, and those in no doubtful part; whether a main element or a first heading is below
+    sizes: dict[int, tuple[int, int, bool, bool]] = {}
+    lead, most = None, 0
+    for node in reversed(order):
+        whole = clear = 0 if node.tag == "a" else sum(len(part.strip()) for part in node.parts if isinstance(part, str))
+        main, heading = node.tag == "main", node.tag == "h1"
+        for part in node.parts:
+            if not isinstance(part, str) and id(part) in sizes and node.tag != "a":
+                size = sizes[id(part)]
+                main, heading = main or size[2], heading or size[3]
+                whole += size[0] if part.named != "comment" or size[2] or size[3] else 0
+                clear += 0 if part.named else size[1]
+        sizes[id(node)] = whole, clear, main and whole > 0, heading
+        if node.tag == "article" and whole > most:
+            lead, most = node, whole
+    around = set()
+    while lead is not None:
+        around.add(id(lead))
+        lead = lead.parent
+    page, clear = sizes[id(root)][:2]
+    for node in order[1:]:
+        if node.parent.outside:
+            node.outside = True
+            continue
+        if not node.named:
+            continue
+        # "clear" grows with each part taken back, so that a small part inside it does not count as the article
+        whole, own, main, heading = sizes[id(node)]
+        rest = whole > page / 2 and (heading or node.named == "form" or node.named == "beside" and whole > 0.9 * page)
+        if main or rest or id(node) in around and most > clear:
+            node.outside = False
+            clear += own
+
+
 def _score(root: _Element) -> list[_Element]:
     """Pass the points of all paragraphs upwards; the elements that got any."""
     scored, todo = {}, [root]
@@ -156,6 +210,8 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    if tree.doubtful:
+        _readmit(tree.root)
     scored = _score(tree.root)
     if not scored:
         return ""

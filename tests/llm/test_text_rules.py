@@ -47,3 +47,22 @@ def test_short_siblings_of_the_article_stay():
       <article class="comment"><p>{long * 9}</p></article></div>"""
     lines = main_text.main_text(page).split("\n")
     assert lines[:2] == ["Title", "Short intro."] and lines[-1] == "Last words." and len(lines) == 7
+
+
+def test_article_inside_a_form_or_a_named_wrapper():
+    # made up for the test
+    story = "<h1>Title</h1>" + "<p>Words of a story, one after another, until it is long enough.</p>" * 5
+    side = """<div class="sidebar"><p>Other stories, many of them, are listed here.</p></div><label>Your name</label>
+      <form class="search"><p>Search, if you like, all of our pages.</p></form>"""
+    comments = f"""<div id="comments">{"<p>Nice post, thanks, really, a lot, to all of you!</p>" * 20}</div>"""
+    want = main_text.main_text(f"<article>{story}</article>")
+    assert want.count("\n") == 5
+    for kind in ("article", "main", "div"):
+        for start, end in (('<form id="aspnetForm">', "</form>"), ('<form><div class="content-sidebar-wrap">', "</div></form>"),
+                           ('<form><div class="has-sidebar">', "</div></form>")):
+            assert main_text.main_text(f"<body>{start}<{kind}>{story}</{kind}>{side}{end}{comments}</body>") == want
+    titled = story.replace("<h1>Title</h1>", '<div class="article-header"><h1>Title</h1></div>')
+    assert main_text.main_text(f"<article>{titled}</article>") == main_text.main_text(f"<div>{titled}</div>") == want
+    teasers = '<div class="related"><article><p>Another story, a short one.</p></article></div>'
+    assert main_text.main_text(f'<div class="has-sidebar"><div>{story}</div>{teasers}</div>') == want
+    assert main_text.main_text(f"<div>{story}</div>{teasers}{comments}") == want
