@@ -4,7 +4,8 @@ Paragraphs pass points for their length and commas to the elements above them,
 discounted by the share of their text that is links.  The best container is
 kept, together with those of its siblings that score well or are plain text
 with few links (a heading, an opening paragraph, a short section), and its
-blocks are joined in page order.  Parts that never hold an article (navigation,
+blocks are joined in page order.  Where no element is marked as the article, that
+goes for divisions and for text outside of any block, too.  Parts that never hold an article (navigation,
 scripts and the like) are left out wherever they stand.  So are forms and parts
 named like something beside the article, unless the article itself stands in them:
 some sites wrap a whole page in a form or in a "has-sidebar" element.
@@ -202,7 +203,25 @@ def _text(node: _Element) -> list[str]:
 
 
 def _is_plain(node: _Element) -> bool:
-    return node.tag in _PLAIN and _length(node, links_only=True) <= _FEW_LINKS * _length(node)
+    return _length(node, links_only=True) <= _FEW_LINKS * _length(node)
+
+
+def _beside(best: _Element) -> list[_Element]:
+    """The best container and what belongs to it beside it, in page order."""
+    good, marked = max(1.0, best.points / 5), best.tag in ("article", "main")
+    kept, loose = [], _Element("p", None)
+    for part in [*best.parent.parts, best]:  # once more at the end, to close the last paragraph
+        if part is not best and (isinstance(part, str) or part.tag not in _BLOCKS):
+            loose.parts.append(part)
+            continue
+        # text and inline elements between two blocks are a paragraph without its tags
+        if not marked and _length(loose) and _is_plain(loose):
+            kept.append(loose)
+        loose = _Element("p", None)
+        plain = part.tag in _PLAIN or part.tag == "div" and part.points > 0 and not marked
+        if part is best or not part.outside and (part.points >= good or plain and _is_plain(part)):
+            kept.append(part)
+    return kept[:-1]
 
 
 def main_text(html: str) -> str:
@@ -216,11 +235,7 @@ def main_text(html: str) -> str:
     if not scored:
         return ""
     best = max(scored, key=lambda node: (node.tag in ("article", "main"), node.points))
-    kept = [best]
-    if best.parent is not None:
-        good = max(1.0, best.points / 5)
-        kept = [part for part in best.parent.parts if part is best or not isinstance(part, str)
-                and not part.outside and part.tag in _BLOCKS and (part.points >= good or _is_plain(part))]
+    kept = [best] if best.parent is None else _beside(best)
     lines = "".join(piece for node in kept for piece in ["\n", *_text(node), "\n"]).split("\n")
     return "\n".join(line for line in (_WHITE.sub(" ", x).strip() for x in lines) if line)
 

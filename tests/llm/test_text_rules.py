@@ -66,3 +66,11 @@ def test_article_inside_a_form_or_a_named_wrapper():
     teasers = '<div class="related"><article><p>Another story, a short one.</p></article></div>'
     assert main_text.main_text(f'<div class="has-sidebar"><div>{story}</div>{teasers}</div>') == want
     assert main_text.main_text(f"<div>{story}</div>{teasers}{comments}") == want
+
+
+def test_text_beside_the_best_container_stays():
+    # made up for the test
+    line = "Words of a story that goes on until the line is long enough."
+    page = f"""<body><div><a href="/">Home</a> | <a href="/all">All our stories</a><div>{f"<p>{line}</p>" * 10}</div>
+      Loose <b>words</b> between.<div><p>{line}</p></div><div><p><a href="x">{line}</a></p></div>The <i>end</i>.</div></body>"""
+    assert main_text.main_text(page).split("\n") == [line] * 10 + ["Loose words between.", line, "The end."]
