@@ -11,7 +11,8 @@ sum over all documents.  Targets that no rates can meet are logged.
 
 The classifier compares byte pairs within segments of a text, so a text in two
 languages gets a share in both.  It is fitted on at most ``SAMPLE_ROWS``
-labelled texts of at most ``SAMPLE_BYTES`` each.  Tokens are words between white
+different labelled texts of at most ``SAMPLE_BYTES`` each, up to the same number
+for each domain.  Tokens are words between white
 space.  A missing or empty text has no tokens and equal shares.  Repeated rows
 are separate documents, and equal texts always get equal rates.
 """
@@ -55,12 +56,22 @@ def _pairs(data: np.ndarray) -> np.ndarray:
 
 def fit_domains(labelled: DataFrame, domains: list[str]) -> np.ndarray:
     """Log probabilities of byte pairs, 65,536 x domains, from ``labelled`` (text, domain)."""
-    sample = (labelled.where(F.col("domain").isin(domains)).select("domain", text_or_empty().cast("binary").alias("text"))
-        .where(F.octet_length("text") <= SAMPLE_BYTES)
-        .orderBy(F.xxhash64("text"), "domain").limit(SAMPLE_ROWS).toArrow())
-    counts = np.full((1 << 16, len(domains)), 0.1)
+    texts = (labelled.where(F.col("domain").isin(domains)).select("domain", text_or_empty().cast("binary").alias("text"))
+        .where(F.octet_length("text") <= SAMPLE_BYTES).withColumn("hash", F.xxhash64("text")))
+    each = max(1, SAMPLE_ROWS // len(domains))
+    # hashes are spread evenly, so those below a bound are about as many different texts as wanted, and some to spare
+    found = texts.groupBy("domain").agg(F.approx_count_distinct("hash", 0.02)).collect()
+    few = F.lit(False)
+    for domain, n in found:
+        part = 1.3 * each / max(n, 1)
+        below = F.col("hash") < int((2 * part - 1) * 2**63) if part < 1 else F.lit(True)
+        few |= (F.col("domain") == domain) & below
+    sample = texts.where(few).groupBy("domain", "hash").agg(F.min("text").alias("text")).toArrow().sort_by("hash")
+    counts, taken = np.full((1 << 16, len(domains)), 0.1), np.zeros(len(domains), int)
     for text, domain in zip(sample["text"].to_pylist(), sample["domain"].to_pylist(), strict=True):
-        counts[:, domains.index(domain)] += np.bincount(_pairs(np.frombuffer(text, np.uint8)), minlength=1 << 16)
+        if taken[at := domains.index(domain)] < each:
+            counts[:, at] += np.bincount(_pairs(np.frombuffer(text, np.uint8)), minlength=1 << 16)
+            taken[at] += 1
     return np.log(counts / counts.sum(0)).astype(np.float32)
 
 

@@ -88,3 +88,16 @@ def test_targets_that_cannot_be_met_are_logged(spark, caplog):
     got = docs.select(mixing.rate_by_language(docs, labelled, {"en": 0.6, "de": 0.2, "fr": 0.2}).alias("m")).select("m.rate").toPandas()
     assert sorted(got.rate) == pytest.approx([0.5, 1.5], rel=0.01)
     assert "no rates meet" in caplog.text
+
+
+def test_copies_of_a_text_do_not_crowd_out_other_examples(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SAMPLE_ROWS", 40)
+    # made-up languages; each text has a letter pair of its own
+    rows = [(chr(200 + i) * 9, lang) for lang, ids in (("en", range(300)), ("de", range(300, 310))) for i in ids]
+    once = spark.createDataFrame(rows, "text string, domain string")
+    copied = once.union(once.crossJoin(spark.range(50)).select("text", "domain").where("domain = 'en'"))
+    model = mixing.fit_domains(copied, ["en", "de"])
+    np.testing.assert_array_equal(model, mixing.fit_domains(once, ["en", "de"]))
+    for text, _ in rows[300:]:
+        first, second = text[0].encode()
+        assert model[first << 8 | second, 1] > model[:, 1].min()
