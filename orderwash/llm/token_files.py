@@ -36,6 +36,27 @@ PAGE_BYTES = 256 << 10
 MOST_WORDS = 450_000
 
 
+class _ByteLetters(dict):
+    """The characters that stand for the UTF-8 bytes of a character in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for the characters from U+0100 on, in order.
+    """
+
+    def __init__(self):
+        super().__init__()
+        own = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = iter(range(0x100, 0x200))
+        self.bytes = [chr(byte if byte in own else next(others)) for byte in range(256)]
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(self.bytes[byte] for byte in chr(code).encode("utf-8"))
+        return self[code]
+
+
+#: Latin, Greek and Cyrillic end here; on what is a letter up to here, all Unicode versions agree.
+_AFTER_KNOWN_LETTERS = "\u0530"
+
+
 class _UnclearWord(Exception):
     """A blank with white space or nothing beside it, where words do not stand for themselves."""
 
@@ -54,22 +75,29 @@ class _Words(dict):
         self.tokenizer, self.before, self.aside = tokenizer, before, {}
         self.first = self if first is None else first
         self.marks = {mark: pack(tokenizer, mark) for mark in "\n.,"}
+        self.letters = _ByteLetters()
 
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _UnclearWord
         if "\n" in word:
-            above, _, below = word.partition("\n")
-            return self[above] + self.marks["\n"] + self.first[below]
-        if word[-1] in ".," and word[-2:-1].isalpha():
+            above, *below = word.split("\n")
+            return self.marks["\n"].join([self[above], *map(self.first.__getitem__, below)])
+        if word[-1:] in ".," and word[-2:-1].isalpha():
             return self[word[:-1]] + self.marks[word[-1]]
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _UnclearWord
         if len(self) >= MOST_WORDS:
             self.aside = dict(self)
             self.clear()
-        packed = self.aside.get(word) or pack(self.tokenizer, self.before + word)
+        packed = self.aside.get(word) or self._encode(self.before + word)
         self[word] = packed
         return packed
 
+    def _encode(self, text: str) -> bytes:
+        """A word of letters is never split before merging, so it can go to the merges directly."""
+        if text.removeprefix(" ").isalpha() and max(text) < _AFTER_KNOWN_LETTERS:
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(text.translate(self.letters))]).tobytes()
+        return pack(self.tokenizer, text)
+
 
 def pack(tokenizer: Tokenizer, text: str) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit integers."""

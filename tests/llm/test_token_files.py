@@ -37,3 +37,10 @@ def test_lengths_are_read_without_the_ids(spark, odd_docs, tmp_path):
 def test_empty_table(spark, no_docs, tmp_path):
     token_files.write_token_files(no_docs, FILE, str(tmp_path / "ids"))
     assert token_files.read_token_index(spark, str(tmp_path / "ids"), "ids").count() == 0
+
+
+def test_many_lines_without_a_blank():
+    encoder = token_files.text_encoder(open(FILE, encoding="utf-8").read())
+    tokenizer = Tokenizer.from_file(FILE)
+    for text in ("\n".join(map(str, range(5_000))), "x.\n" * 3_000 + "y", "été,\nΩмир ſß. ǅ 漢字\nａ١ ٣"):
+        assert encoder(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
