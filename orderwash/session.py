@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "orderwash.work.dir"
+# A writer holds one row group in memory, and tables of whole texts have wide rows.
+ROW_GROUP_BYTES = 32 << 20
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -49,7 +51,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{base}/tables/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.parquet(path)
 
 
