@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwash.llm.frames import bounded, lists, partition_id, table, text_or_empty
-from orderwash.llm.token_files import TOKENIZER_NAME, id_checksums, text_encoder
+from orderwash.llm.token_files import TOKENIZER_NAME, checksums, text_encoder
 from orderwash.session import cut_lineage
 
 END_ID = 0
@@ -142,7 +142,8 @@ def _tokenized(docs: DataFrame, definition: str, names: list[str | None], end_id
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, float] | None = None,
-                   end_id: int = END_ID, sequence: int = SEQUENCE, grain: int = GRAIN) -> DataFrame:
+                   end_id: int = END_ID, sequence: int = SEQUENCE, grain: int = GRAIN,
+                   only_checksums: bool = False) -> DataFrame:
     """Pack ``docs`` (doc_id, text, source) into sequences of ``sequence`` tokens, one row per piece.
 
     ``weights`` are the shares that sources should have against each other;
@@ -151,7 +152,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, f
     Whatever the shares, all documents are packed.
 
     Columns: doc_id, start (tokens of the document before the piece), length,
-    ids, doc_tokens, sequence_id, and offset in the sequence.
+    ids, doc_tokens, sequence_id, and offset in the sequence.  With
+    ``only_checksums``, ids_crc32 stands in place of ids.
     """
     weights = weights or {}
     counted = docs.groupBy("source").count().orderBy(F.desc("count"), "source")
@@ -171,6 +173,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, f
     credits = np.rint(shares / max(shares[totals > 0].sum(), 1) * sequence * CREDIT).astype(np.int64)
     queues = Queues(totals, np.maximum(credits, 1), sequence, grain)
 
+    ids_column, ids_type = ("ids_crc32", "long") if only_checksums else ("ids", "array<int>")
+    names_out = ["doc_id", "start", "length", ids_column, "doc_tokens", "sequence_id", "offset"]
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -178,19 +183,19 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, f
             ids, counts = batch.column("ids"), batch.column("n_tokens").to_numpy()
             found = cut_documents(queues, batch.column("queue").to_numpy(), batch.column("start").to_numpy(), counts)
             row, offsets = pa.array(found["row"]), ids.offsets.to_numpy()
-            values = ids.values.slice(offsets[0], offsets[-1] - offsets[0])
+            values = ids.values.slice(offsets[0], offsets[-1] - offsets[0]).to_numpy()
+            bounds = np.cumsum([0, *found["length"]])  # the pieces of all documents follow each other as their tokens do
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(row), pa.array(found["start"]), pa.array(found["length"]),
-                # the pieces of all documents follow each other as their tokens do
-                pa.ListArray.from_arrays(pa.array(np.cumsum([0, *found["length"]]), pa.int32()), values),
+                checksums(values, bounds) if only_checksums else lists(values, bounds),
                 pa.array(counts).take(row), pa.array(found["sequence"]), pa.array(found["offset"]),
-            ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+            ], names_out)
 
     placed = tokens.join(starts.drop("n"), ["queue", "part"]).select(
         "doc_id", "queue", (F.col("queue_before") + F.col("before")).alias("start"), "n_tokens", "ids")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return placed.mapInArrow(
-        cut, f"doc_id {id_type}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+        cut, f"doc_id {id_type}, start long, length long, {ids_column} {ids_type}, doc_tokens long, sequence_id long, offset long")
 
 
 def pack_corpus(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -200,5 +205,4 @@ def pack_corpus(spark: SparkSession, folder: str, tokenizer_file: str | None = N
     environment variable TOKENIZER_DIR names.
     """
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    return id_checksums(pack_documents(table(spark, folder, "documents"), tokenizer_file)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file, only_checksums=True)

@@ -199,5 +199,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What repeated passages take from all ``documents``."""
-    return remove_repeats(table(spark, folder, "documents")).drop("kept")
+    """What repeated passages take from all ``documents``, and the text that remains.
+
+    Where a passage ends inside a character, the bytes left of it become U+FFFD in ``text``.
+    """
+    return remove_repeats(table(spark, folder, "documents")).withColumn(
+        "text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

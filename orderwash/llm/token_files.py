@@ -180,6 +180,12 @@ def read_token_index(spark: SparkSession, path: str, *more: str) -> DataFrame:
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", *more)
 
 
+def checksums(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The CRC-32 of each stretch of ids as little-endian 32-bit integers."""
+    data, bounds = memoryview(ids.astype("<i4", copy=False)).cast("B"), (4 * bounds).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.int64())
+
+
 def id_checksums(tokens: DataFrame) -> DataFrame:
     """Replace the ``ids`` column by ids_crc32, the CRC-32 of the ids as little-endian 32-bit integers."""
     kept = [c for c in tokens.columns if c != "ids"]
@@ -187,10 +193,8 @@ def id_checksums(tokens: DataFrame) -> DataFrame:
     def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            values, bounds = ids.values.to_numpy(zero_copy_only=False).astype("<i4", copy=False), ids.offsets.to_numpy()
-            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
+            sums = checksums(ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), sums], [*kept, "ids_crc32"])
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in tokens.schema if f.name != "ids")
     return tokens.mapInArrow(checksum, f"{schema}, ids_crc32 long")
