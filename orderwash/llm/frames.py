@@ -28,7 +28,7 @@ def partition_id() -> int:
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a text column without nulls, end to end, and the n + 1 bounds of its values."""
+    """The bytes of a text or binary column without nulls, end to end, and the n + 1 bounds of its values."""
     wide = column.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
     if len(wide) == 0 or data is None:

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderwash.llm.frames import bounded, lists, partition_id, table, text_or_empty
+from orderwash.llm.frames import bounded, lists, partition_id, table, text_or_empty, utf8
 from orderwash.llm.token_files import TOKENIZER_NAME, checksums, text_encoder
 from orderwash.session import cut_lineage
 
@@ -118,7 +118,10 @@ def cut_documents(queues: Queues, queue: np.ndarray, start: np.ndarray, length:
 
 
 def _tokenized(docs: DataFrame, definition: str, names: list[str | None], end_id: int) -> DataFrame:
-    """Documents as ids: doc_id, queue, part, before (tokens of that queue before it in its part), n_tokens, ids."""
+    """Documents as ids: doc_id, queue, part, before (tokens of that queue before it in its part), n_tokens, ids.
+
+    The ids are packed into bytes, which Spark passes on whole instead of number by number.
+    """
     queue_of, others, end = {name: i for i, name in enumerate(names)}, len(names), np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,13 +135,12 @@ def _tokenized(docs: DataFrame, definition: str, names: list[str | None], end_id
                 totals[q] += n
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(queue, pa.int32()), pa.array(np.full(len(queue), part, np.int32)),
-                pa.array(before, pa.int64()), pa.array(counts, pa.int64()),
-                lists(np.frombuffer(b"".join(packed), "<i4"), np.cumsum([0, *counts])),
+                pa.array(before, pa.int64()), pa.array(counts, pa.int64()), pa.array(packed, pa.binary()),
             ], ["doc_id", "queue", "part", "before", "n_tokens", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return cut_lineage(docs.select("doc_id", "source", text_or_empty().alias("text")).mapInArrow(
-        encode, f"doc_id {id_type}, queue int, part int, before long, n_tokens long, ids array<int>"))
+        encode, f"doc_id {id_type}, queue int, part int, before long, n_tokens long, ids binary"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, float] | None = None,
@@ -180,10 +182,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, weights: Mapping[str, f
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids, counts = batch.column("ids"), batch.column("n_tokens").to_numpy()
+            counts = batch.column("n_tokens").to_numpy()
             found = cut_documents(queues, batch.column("queue").to_numpy(), batch.column("start").to_numpy(), counts)
-            row, offsets = pa.array(found["row"]), ids.offsets.to_numpy()
-            values = ids.values.slice(offsets[0], offsets[-1] - offsets[0]).to_numpy()
+            row, values = pa.array(found["row"]), utf8(batch.column("ids"))[0].view("<i4")
             bounds = np.cumsum([0, *found["length"]])  # the pieces of all documents follow each other as their tokens do
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(row), pa.array(found["start"]), pa.array(found["length"]),

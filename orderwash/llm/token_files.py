@@ -75,7 +75,7 @@ class _Words(dict):
         self.tokenizer, self.before, self.aside = tokenizer, before, {}
         self.first = self if first is None else first
         self.marks = {mark: pack(tokenizer, mark) for mark in "\n.,"}
-        self.letters = _ByteLetters()
+        self.letters, self.merge = _ByteLetters(), tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         if "\n" in word:
@@ -94,8 +94,8 @@ class _Words(dict):
 
     def _encode(self, text: str) -> bytes:
         """A word of letters is never split before merging, so it can go to the merges directly."""
-        if text.removeprefix(" ").isalpha() and max(text) < _AFTER_KNOWN_LETTERS:
-            return array("I", [token.id for token in self.tokenizer.model.tokenize(text.translate(self.letters))]).tobytes()
+        if text[len(self.before) :].isalpha() and (text.isascii() or max(text) < _AFTER_KNOWN_LETTERS):
+            return array("I", [token.id for token in self.merge(text.translate(self.letters))]).tobytes()
         return pack(self.tokenizer, text)
 
 
