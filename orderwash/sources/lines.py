@@ -1,16 +1,19 @@
 """Export files as tables of lines ``(file_name, line_no, line)``.
 
-Lines are numbered from 1 within each file.  Staged copies are written one
-text file per input file, in line order, under a new folder; inputs are never
+Lines are numbered from 1 within each file, however many tasks read or write
+it.  Staged copies go to a new folder, in line order; inputs are never
 overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderwash.functions.text import count_char
+from orderwash.session import cut_lineage
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -30,27 +33,63 @@ def drop_copies(lines: DataFrame) -> DataFrame:
 
 
 def write_staged_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write one text file per ``file_name``, lines in ``line_no`` order.
+    """Write the lines of every ``file_name`` in ``line_no`` order, as text files in a folder of their own.
 
-    Each file's lines are joined into one value so that the writer cannot
-    reorder them; an export file is bounded in size, and writing it is a
-    single task in any case.
+    Lines are dealt by position, so a file of any size is written by as many
+    tasks as it needs, each streaming a range of its lines into one part; the
+    numbers of the parts keep their order.
     """
-    per_file = (
-        lines.groupBy("file_name")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rows"))
-        .select("file_name", F.array_join(F.col("rows.line"), "\n").alias("value"))
-    )
-    per_file.write.mode(mode).partitionBy("file_name").text(path)
+    # without nulls, the writer has no reason to sort the lines of a file again
+    named = lines.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line_no", "line")
+    (named.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+        .select("file_name", F.col("line").alias("value"))
+        .write.mode(mode).partitionBy("file_name").text(path))
+
+
+def _numbered(text: DataFrame, file: Column, part: Column) -> DataFrame:
+    """Text as read, with the number of each line in its ``file``, whose parts follow each other by ``part``.
+
+    Spark cuts large files into blocks and reads a block's lines in order, so a
+    line's number is its place in the block plus the lines of all blocks before
+    it.  Only one count per block is gathered for that.
+    """
+    rows = text.select(
+        "*", file.alias("_file"), part.alias("_part"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"))
+    keys = ["_file", "_part", "_block"]
+    blocks = rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_part", "_block")) - F.col("_n")
+    shifts = cut_lineage(blocks.select(*keys, (before - F.col("_first") + 1).alias("_shift")))
+    return rows.join(shifts, keys).withColumn("line_no", F.col("_row") + F.col("_shift"))
 
 
 def read_staged_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read files written by :func:`write_staged_lines` back as numbered lines."""
-    raw = spark.read.text(path, wholetext=True).select("value", F.col("file_name").cast("string"))
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return raw.select(
-        "file_name", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    text = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    location = F.col("_metadata.file_path")
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long")
+    return _numbered(text, F.regexp_replace(location, "/[^/]*$", ""), part).select(
+        "file_name", "line_no", F.col("value").alias("line"))
+
+
+def read_line_files(spark: SparkSession, root: str) -> DataFrame:
+    """The text files under ``root``, subfolders included, as numbered lines.
+
+    ``file_name`` is the path below ``root``.  Lines end with a line feed, or a
+    carriage return and a line feed; the last one may lack it.  Nothing else is
+    changed or left out.  Files of any size are read by as many tasks as they
+    have blocks.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(root)
+    path = F.col("_metadata.file_path")
+    numbered = _numbered(text.select("value", "_metadata"), path, F.lit(0))
+    # Spark writes blanks and percent signs of a path as %20 and %25, but leaves plus signs
+    below = re.sub(r"^\w[\w+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    found = F.url_decode(F.replace(F.col("_file"), F.lit("+"), F.lit("%2B")))
+    ended = F.col("value").endswith("\r")
+    return numbered.select(
+        found.substr(F.instr(found, below) + len(below), F.length(found)).alias("file_name"), "line_no",
+        F.when(ended, F.col("value").substr(F.lit(1), F.length("value") - 1)).otherwise(F.col("value")).alias("line"))
 
 
 def stage_header(lines: DataFrame, sep: str = ";") -> DataFrame:
