@@ -36,6 +36,32 @@ def token_sort(c: Column) -> Column:
     return F.array_join(F.array_sort(tokens), " ")
 
 
+# Characters fall into this many classes by code point; those of a script's alphabet stay apart.
+_CLASSES = 64
+
+
+def letter_marks(c: Column) -> Column:
+    """Two bit sets of a string: the classes of characters it has at all, and those it has twice or more.
+
+    An insertion or deletion changes at most one bit of both, so the bits that
+    differ between two strings (:func:`marks_apart`) never outnumber the
+    insertions and deletions between them.
+    """
+    none = F.struct(F.lit(0).cast("long").alias("once"), F.lit(0).cast("long").alias("twice"))
+
+    def add(seen: Column, char: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.ascii(char) % _CLASSES).cast("int"))
+        return F.struct(seen["once"].bitwiseOR(bit).alias("once"),
+                        seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit)).alias("twice"))
+
+    return F.aggregate(F.split(c, ""), none, add)
+
+
+def marks_apart(a: Column, b: Column) -> Column:
+    """The number of bits in which the marks of two strings differ."""
+    return F.bit_count(a["once"].bitwiseXOR(b["once"])) + F.bit_count(a["twice"].bitwiseXOR(b["twice"]))
+
+
 def lcs_python(a: str, b: str) -> int:
     """Bit-parallel LCS length with Python integers (any length)."""
     if len(a) > len(b):

@@ -7,8 +7,11 @@ strings of lengths ``la`` and ``lb``, and Levenshtein distance never exceeds
 that.  Cutting one string into ``d + 1`` segments, one segment must then occur
 intact in the other, at a position bounded by the segment's index (the
 multi-match-aware window of Li et al., *Pass-Join*, PVLDB 2011).  Both sides
-emit ``(la, lb, segment, substring)`` keys and meet in an ordinary equi-join;
-the surviving candidates are scored exactly.  The small plan of length pairs
+emit ``(la, lb, segment, substring)`` keys and meet in an ordinary equi-join.
+Short segments are common, so the join also compares which characters both
+strings have once and twice: each insertion or deletion changes one of those
+marks at most, and a pair that differs in more than ``d`` never leaves the join.
+The surviving candidates are scored exactly.  The small plan of length pairs
 and segment layouts is computed on the driver from the sets of lengths
 present, which are bounded by the longest string, and broadcast.
 
@@ -30,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from orderwash.functions.similarity import ChoiceSet, lcs_udf, ratio_from_lcs
+from orderwash.functions.similarity import ChoiceSet, lcs_udf, letter_marks, marks_apart, ratio_from_lcs
 from orderwash.operators.relational import assign_ids, order_struct
 from orderwash.session import cut_lineage
 
@@ -49,7 +52,7 @@ _PLAN = StructType([
     StructField("la", IntegerType()), StructField("lb", IntegerType()),
     StructField("left_segs", _SEG), StructField("left_wins", _WIN),
     StructField("right_segs", _SEG), StructField("right_wins", _WIN),
-    StructField("whole", IntegerType()),
+    StructField("whole", IntegerType()), StructField("d", IntegerType()),
 ])
 
 
@@ -87,7 +90,7 @@ def length_plan(left_lengths: Sequence[int], right_lengths: Sequence[int], cutof
     for la in sorted(set(left_lengths)):
         for lb in sorted(set(right_lengths)):
             if la == 0 and lb == 0:
-                rows.append((0, 0, [], [], [], [], 1))
+                rows.append((0, 0, [], [], [], [], 1, 0))
                 continue
             k = min_lcs(cutoff, la, lb)
             if k > min(la, lb):
@@ -101,14 +104,14 @@ def length_plan(left_lengths: Sequence[int], right_lengths: Sequence[int], cutof
             elif min(la, lb) >= d + 1:
                 seg_left = la < lb
             else:
-                rows.append((la, lb, [], [], [], [], 1))
+                rows.append((la, lb, [], [], [], [], 1, d))
                 continue
             if seg_left:
                 segs = _layout(la, d)
-                rows.append((la, lb, segs, [], [], _windows(segs, d, lb, lb - la), 0))
+                rows.append((la, lb, segs, [], [], _windows(segs, d, lb, lb - la), 0, d))
             else:
                 segs = _layout(lb, d)
-                rows.append((la, lb, [], _windows(segs, d, la, la - lb), segs, [], 0))
+                rows.append((la, lb, [], _windows(segs, d, la, la - lb), segs, [], 0, d))
     return rows
 
 
@@ -117,15 +120,15 @@ def _distinct_lengths(df: DataFrame, col: str) -> list[int]:
 
 
 def _emit(df: DataFrame, segs: str, wins: str) -> tuple[DataFrame, DataFrame]:
-    """Join keys of one side: its own segments and its probe substrings, with id and text."""
-    seg_rows = df.select("_id", "_t", "la", "lb", F.explode(segs).alias("_s")).select(
-        "_id", "_t", "la", "lb", F.col("_s.i").alias("_i"),
-        F.substring(F.col("_t"), F.col("_s.p") + 1, F.col("_s.len")).alias("_sub"),
+    """Join keys of one side: its own segments and its probe substrings, with id, text and marks."""
+    kept = ["_id", "_t", "_m", "la", "lb", "d"]
+    seg_rows = df.select(*kept, F.explode(segs).alias("_s")).select(
+        *kept, F.col("_s.i").alias("_i"), F.substring(F.col("_t"), F.col("_s.p") + 1, F.col("_s.len")).alias("_sub"),
     )
-    win_rows = df.select("_id", "_t", "la", "lb", F.explode(wins).alias("_w")).select(
-        "_id", "_t", "la", "lb", F.col("_w.i").alias("_i"), F.col("_w.len").alias("_len"),
+    win_rows = df.select(*kept, F.explode(wins).alias("_w")).select(
+        *kept, F.col("_w.i").alias("_i"), F.col("_w.len").alias("_len"),
         F.explode(F.sequence(F.col("_w.lo"), F.col("_w.hi"))).alias("_q"),
-    ).select("_id", "_t", "la", "lb", "_i", F.substring(F.col("_t"), F.col("_q") + 1, F.col("_len")).alias("_sub"))
+    ).select(*kept, "_i", F.substring(F.col("_t"), F.col("_q") + 1, F.col("_len")).alias("_sub"))
     return seg_rows, win_rows
 
 
@@ -141,8 +144,11 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     with ``left_id < right_id`` are returned.
     """
     spark = left.sparkSession
-    lefts = left.select(F.col(left_id).alias("_id"), F.col(left_text).alias("_t")).filter(F.col("_t").isNotNull())
-    rights = right.select(F.col(right_id).alias("_id"), F.col(right_text).alias("_t")).filter(F.col("_t").isNotNull())
+    def side_of(df: DataFrame, name: str, text: str) -> DataFrame:
+        found = df.select(F.col(name).alias("_id"), F.col(text).alias("_t")).filter(F.col("_t").isNotNull())
+        return found.withColumn("_m", letter_marks(F.col("_t")))
+
+    lefts, rights = side_of(left, left_id, left_text), side_of(right, right_id, right_text)
     l_lengths = _distinct_lengths(lefts, "_t")
     r_lengths = l_lengths if ordered_self_join else _distinct_lengths(rights, "_t")
     plan_rows = length_plan(l_lengths, r_lengths, cutoff)
@@ -160,17 +166,20 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     rp = rights.withColumn("lb", F.length("_t").cast("int")).join(plan, "lb")
     l_seg, l_win = _emit(lp.filter("whole = 0"), "left_segs", "left_wins")
     r_seg, r_win = _emit(rp.filter("whole = 0"), "right_segs", "right_wins")
-    keys = ["la", "lb", "_i", "_sub"]
+    keys = ["la", "lb", "d", "_i", "_sub"]
 
     def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.withColumnRenamed("_id", tag + "id").withColumnRenamed("_t", tag + "t")
+        return df.withColumnsRenamed({"_id": tag + "id", "_t": tag + "t", "_m": tag + "m"})
+
+    def meet(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
+        return a.join(b, on).filter(marks_apart(F.col("_lm"), F.col("_rm")) <= F.col("d"))
 
-    by_left = side(l_seg, "_l").join(side(r_win, "_r"), keys)
-    by_right = side(r_seg, "_r").join(side(l_win, "_l"), keys)
+    by_left = meet(side(l_seg, "_l"), side(r_win, "_r"), keys)
+    by_right = meet(side(r_seg, "_r"), side(l_win, "_l"), keys)
     # Length pairs too short to cut (only at very low cutoffs) meet on lengths alone.
-    whole = side(lp.filter("whole = 1").select("_id", "_t", "la", "lb"), "_l").join(
-        side(rp.filter("whole = 1").select("_id", "_t", "la", "lb"), "_r"), ["la", "lb"]
-    )
+    short = ["_id", "_t", "_m", "la", "lb", "d"]
+    whole = meet(side(lp.filter("whole = 1").select(*short), "_l"), side(rp.filter("whole = 1").select(*short), "_r"),
+                 ["la", "lb", "d"])
     cols = ["_lid", "_lt", "_rid", "_rt"]
     cands = by_left.select(*cols).unionByName(by_right.select(*cols)).unionByName(whole.select(*cols))
     if ordered_self_join:

@@ -9,8 +9,6 @@ compare with.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ from orderwash.session import cut_lineage, new_work_dir
 from orderwash.sources import tables as T
 from orderwash.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 CHANNEL_KEYS = {"WEB": 1, "CATALOG": 2}
 FACT_COLUMNS = ["id", "transaction_id", "source_id", "customer_id", "invoice_num", "date_id",
                 "product_pcode", "sucursal_id", "quantity"]
@@ -140,13 +136,18 @@ def _fact_shape(orders: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def new_fact_rows(orders: DataFrame, keys: DataFrame, existing_facts: DataFrame) -> DataFrame:
-    """Facts of source lines not loaded yet, each line once with its lowest integrated ID."""
+def facts_once(orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fact of each source line of the orders, with its lowest integrated ID as transaction_id."""
     shaped = _fact_shape(orders, keys)
     cols = [c for c in shaped.columns if c not in ("sucursal_id", "source_id")]
-    once = shaped.groupBy("sucursal_id", "source_id").agg(F.min(F.struct(*cols)).alias("_r")).select(
+    return shaped.groupBy("sucursal_id", "source_id").agg(F.min(F.struct(*cols)).alias("_r")).select(
         "sucursal_id", "source_id", *[F.col("_r." + c).alias(c) for c in cols]
     )
+
+
+def new_fact_rows(orders: DataFrame, keys: DataFrame, existing_facts: DataFrame) -> DataFrame:
+    """Facts of source lines not loaded yet, each line once with its lowest integrated ID."""
+    once = facts_once(orders, keys)
     loaded = existing_facts.select("sucursal_id", "source_id").filter(
         F.col("sucursal_id").isNotNull() & F.col("source_id").isNotNull()
     ).distinct()
@@ -199,7 +200,7 @@ def load(orders: DataFrame, master: DataFrame, wh: Warehouse, positional: bool =
     facts = cut_lineage(rows(orders, keys, existing_facts))
     wh.append("fact_orders", facts)
     counts["fact_orders"] = facts.count()
-    log.info("warehouse load inserted %s", counts)
+    wh.record("load", {f"inserted into {name}": n for name, n in counts.items()})
     return facts, counts
 
 

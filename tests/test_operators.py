@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderwash.functions.similarity import lcs_python
+from orderwash.functions.similarity import lcs_python, letter_marks, marks_apart
 from orderwash.operators import cleaning as C
 from orderwash.operators import relational as R
 from orderwash.operators.clustering import greedy_leaders
@@ -32,6 +32,14 @@ def test_similar_pairs_matches_brute_force(spark):
         assert got == want, cutoff
 
 
+def test_marks_differ_by_no_more_than_the_edits(spark):
+    pick = random.Random(11)
+    texts = ["".join(pick.choices("aabcé Ωß漢", k=pick.randrange(9))) for _ in range(60)]
+    df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    for r in df.select("a", "b", marks_apart(letter_marks(F.col("a")), letter_marks(F.col("b"))).alias("apart")).collect():
+        assert r.apart <= len(r.a) + len(r.b) - 2 * lcs_python(r.a, r.b)
+
+
 def test_similar_pairs_self_join_once_per_pair(spark):
     # Made-up names for the test.
     words = ["Anna Marlowe", "Anna Marlow", "Ann Marlo", "Ivo Brandt", "Ivo Brand", "x"]
