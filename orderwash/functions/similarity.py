@@ -54,7 +54,8 @@ def letter_marks(c: Column) -> Column:
         return F.struct(seen["once"].bitwiseOR(bit).alias("once"),
                         seen["twice"].bitwiseOR(seen["once"].bitwiseAND(bit)).alias("twice"))
 
-    return F.aggregate(F.split(c, ""), none, add)
+    # splitting an empty string gives one empty string
+    return F.aggregate(F.filter(F.split(c, ""), lambda char: char != ""), none, add)
 
 
 def marks_apart(a: Column, b: Column) -> Column:

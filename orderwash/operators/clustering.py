@@ -5,13 +5,15 @@ leader and claims every unclaimed name similar to it.  A name therefore ends
 up a member exactly when some earlier neighbour is a leader, and its leader is
 the earliest such neighbour: the leaders are the lexicographically first
 maximal independent set of the graph (Blelloch, Fineman and Shun, SPAA 2012).
-Each round decides every name whose earlier neighbours allow it: a member if
-one of them is a leader, a leader if all of them are members.  Rounds repeat
-until no name is undecided; only names with at least one edge take part.
+A name without an undecided earlier neighbour is a leader, so its later
+neighbours are members; each round finds those and drops every edge that touches
+one.  What is left shrinks from round to round, until no edge remains.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,31 +37,15 @@ def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order
         .filter(F.col("_oy") < F.col("_ox"))
         .select("_x", "_y", "_oy")
     )
-    graph_nodes = both.select(F.col("_x").alias("_n")).distinct()
-    has_earlier = earlier.select(F.col("_x").alias("_n")).distinct().withColumn("_e", F.lit(True))
-    # Status: 'L' leader, 'M' member, null undecided.
-    status = cut_lineage(
-        graph_nodes.join(has_earlier, "_n", "left")
-        .select("_n", F.when(F.col("_e").isNull(), F.lit("L")).alias("_st"))
-    )
-    undecided = status.filter(F.col("_st").isNull()).count()
-    while undecided:  # every round decides the earliest undecided node, so this ends
-        view = earlier.join(status.select(F.col("_n").alias("_y"), F.col("_st").alias("_sy")), "_y")
-        votes = view.groupBy("_x").agg(
-            F.max((F.col("_sy") == "L").cast("int")).alias("_any_leader"),
-            F.min(F.coalesce((F.col("_sy") == "M").cast("int"), F.lit(0))).alias("_all_member"),
-        )
-        status = cut_lineage(
-            status.join(votes.withColumnRenamed("_x", "_n"), "_n", "left").select(
-                "_n",
-                F.when(F.col("_st").isNotNull(), F.col("_st"))
-                .when(F.col("_any_leader") == 1, F.lit("M"))
-                .when(F.col("_all_member") == 1, F.lit("L"))
-                .alias("_st"),
-            )
-        )
-        undecided = status.filter(F.col("_st").isNull()).count()
-    leaders = status.filter(F.col("_st") == "L").select(F.col("_n").alias("_y"))
+    live, members = earlier.select("_x", "_y"), []
+    while not live.isEmpty():  # the earliest name with an edge makes a member every round
+        waiting = live.select(F.col("_x").alias("_y")).distinct()
+        found = cut_lineage(live.join(waiting, "_y", "left_anti").select("_x").distinct())
+        members.append(found)
+        live = cut_lineage(live.join(found, "_x", "left_anti").join(found.withColumnRenamed("_x", "_y"), "_y", "left_anti"))
+    leaders = both.select(F.col("_x").alias("_y")).distinct()
+    if members:
+        leaders = leaders.join(reduce(DataFrame.union, members).withColumnRenamed("_x", "_y"), "_y", "left_anti")
     claims = earlier.join(leaders, "_y").groupBy("_x").agg(F.min_by("_y", "_oy").alias("_leader"))
     out = keyed.join(claims.withColumnRenamed("_x", "_n"), "_n", "left").select(
         F.col("_n").alias(node), F.coalesce("_leader", "_n").alias("leader")

@@ -6,17 +6,19 @@ can check the repairs before and after a run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwash.functions.text import normalize_code, recode, strip
 from orderwash.operators import cleaning as C
+from orderwash.operators.clustering import greedy_leaders
+from orderwash.operators.fuzzy import similar_pairs
 from orderwash.plans import orders as O
 from orderwash.session import cut_lineage
 from orderwash.sources import tables as T
 
 
-def _both_feeds(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
+def both_feeds(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
     web = O.web_records(spark, folder).select(F.lit("web").alias("feed"), *cols)
     cat = O.catalog_records(spark, folder).select(F.lit("catalog").alias("feed"), *cols)
     return web.unionByName(cat)
@@ -27,7 +29,7 @@ def _both_feeds(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
 
 def normalize_product_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw code of both feeds with its normalised form and record count."""
-    codes = _both_feeds(spark, folder, ["PCODE"]).filter(F.col("PCODE").isNotNull())
+    codes = both_feeds(spark, folder, ["PCODE"]).filter(F.col("PCODE").isNotNull())
     return codes.groupBy(F.col("PCODE").alias("raw")).agg(F.count(F.lit(1)).alias("n")).select(
         "raw", normalize_code(F.col("raw")).alias("normalized"), "n"
     )
@@ -40,13 +42,13 @@ def _orphans(codes: DataFrame, master: DataFrame, code_col: str) -> DataFrame:
 
 def orphan_product_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised codes of each feed that the master lacks, with their record counts."""
-    codes = _both_feeds(spark, folder, ["PCODE"]).select("feed", normalize_code(F.col("PCODE")).alias("code"))
+    codes = both_feeds(spark, folder, ["PCODE"]).select("feed", normalize_code(F.col("PCODE")).alias("code"))
     orphans = _orphans(codes, T.product_master(spark, folder), "code")
     return orphans.groupBy("feed", "code").agg(F.count(F.lit(1)).alias("n"))
 
 
 def code_snaps(spark: SparkSession, folder: str, below_cutoff: bool = True) -> DataFrame:
-    codes = _both_feeds(spark, folder, ["PCODE"]).select(normalize_code(F.col("PCODE")).alias("code"))
+    codes = both_feeds(spark, folder, ["PCODE"]).select(normalize_code(F.col("PCODE")).alias("code"))
     return C.snap_codes(codes, T.product_master(spark, folder), O.SNAP_CUTOFF, below_cutoff=below_cutoff)
 
 
@@ -58,7 +60,7 @@ def snap_codes_to_master(spark: SparkSession, folder: str) -> DataFrame:
 def code_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan codes and records per feed before normalisation, after it, and after snapping."""
     master = T.product_master(spark, folder)
-    codes = cut_lineage(_both_feeds(spark, folder, ["PCODE"]).filter(F.col("PCODE").isNotNull()))
+    codes = cut_lineage(both_feeds(spark, folder, ["PCODE"]).filter(F.col("PCODE").isNotNull()))
     snaps = C.snap_codes(codes.select(normalize_code(F.col("PCODE")).alias("code")), master, O.SNAP_CUTOFF)
     norm = codes.select("feed", F.col("PCODE").alias("raw"), normalize_code(F.col("PCODE")).alias("code"))
     snapped = C.apply_mapping(norm.withColumn("snapped", F.col("code")), "snapped",
@@ -117,7 +119,7 @@ def match_category_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_counts_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """Records per category label in each feed, as read and after cleaning."""
-    raw = _both_feeds(spark, folder, ["CATALOG"]).withColumn("stage", F.lit("raw"))
+    raw = both_feeds(spark, folder, ["CATALOG"]).withColumn("stage", F.lit("raw"))
     web = O.cleaned_web(spark, folder).select(F.lit("web").alias("feed"), "CATALOG")
     cat = O.cleaned_catalog(spark, folder).select(F.lit("catalog").alias("feed"), "CATALOG")
     clean = web.unionByName(cat).withColumn("stage", F.lit("clean"))
@@ -213,3 +215,54 @@ def web_names_per_account(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("CUSTNUM").alias("n_names")
     )
     return first.join(stats, "INV").select("INV", "name", "n_rows", "n_names")
+
+
+def correct_codes(records: DataFrame, corrections: DataFrame, master: DataFrame) -> DataFrame:
+    """``records`` with a list of code corrections applied: their PCODE ``before`` and ``after``, and whether the master knows it.
+
+    ``corrections`` has the columns code (in normalised form) and correct.  Only
+    whole codes are replaced, and each once.
+    """
+    fixes = cut_lineage(corrections.filter(F.col("code").isNotNull()).groupBy("code").agg(F.min("correct").alias("correct")))
+    known = cut_lineage(C.master_codes(master).select(F.col("mcode").alias("after")).distinct().withColumn("known", F.lit(True)))
+    read = records.withColumn("before", F.col("PCODE")).withColumn("code", normalize_code(F.col("PCODE")))
+    return (read.join(fixes, "code", "left").withColumn("after", F.coalesce("correct", "code"))
+        .join(known, "after", "left")
+        .select(*[c for c in records.columns if c != "PCODE"], "before", "after", F.coalesce("known", F.lit(False)).alias("known")))
+
+
+# ---------------------------------------------------------------- suppliers
+
+# Words that say what kind of company it is, not which.
+COMPANY_WORDS = ["inc", "incorporated", "co", "company"]
+SUPPLIER_CUTOFF = 85.0
+
+
+def company_form(name: Column) -> Column:
+    """A company's name for comparison: lower case, sorted words without punctuation and without words like "inc"."""
+    plain = F.regexp_replace(F.lower(name), r"(?U)[^\p{L}\p{Nd}\s]", "")
+    words = F.filter(F.split(plain, r"(?U)\s+"), lambda w: w != "")
+    telling = F.filter(words, lambda w: ~w.isin(COMPANY_WORDS))
+    return F.array_join(F.array_sort(F.when(F.size(telling) > 0, telling).otherwise(words)), " ")
+
+
+def supplier_companies(master: DataFrame) -> DataFrame:
+    """Each supplier spelling of the master with the company it stands for and its number of products.
+
+    Spellings are walked longest first, ties by lowest master ID; one not yet
+    claimed leads and claims all unclaimed ones whose forms are similar to its own.
+    """
+    spellings = cut_lineage(master.filter(F.col("supplier").isNotNull()).groupBy("supplier").agg(
+        F.min("ID").alias("first"), F.count(F.lit(1)).alias("products")))
+    forms = spellings.select(F.col("supplier").alias("lid"), company_form(F.col("supplier")).alias("ls"))
+    pairs = similar_pairs(forms, forms.select(F.col("lid").alias("rid"), F.col("ls").alias("rs")), SUPPLIER_CUTOFF,
+                          ordered_self_join=True)
+    order = F.struct(-F.length("supplier"), "first", "supplier").alias("order")
+    leaders = greedy_leaders(spellings.select("supplier", order), pairs.select(F.col("lid").alias("a"), F.col("rid").alias("b")),
+                             node="supplier")
+    return spellings.join(leaders, "supplier").select("supplier", F.col("leader").alias("company"), "products")
+
+
+def supplier_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The product master's supplier spellings grouped into companies."""
+    return supplier_companies(T.product_master(spark, folder))
