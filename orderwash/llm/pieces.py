@@ -4,8 +4,9 @@ The pieces of a model and their scores span a lattice over each text.  A
 forward Viterbi pass gives the best score of every prefix; a backward A* search
 from the end of the text uses it as an exact heuristic, so segmentations come
 out in order of their scores.  No piece reaches across the start of a blank or
-a line feed, so the search runs on words, whose results a worker remembers, and
-the best segmentations of a text are put together from those of its words.
+a line feed, so both run on words.  The forward pass also tells what the second
+best segmentation of a word would lose; a worker remembers that.  The n best of
+a text differ only in the words that lose least, and only those are searched.
 
 Characters that no piece covers become byte pieces.  Decoding restores the text
 exactly.  A missing or empty text has no pieces.  Each row is encoded by itself.
@@ -32,6 +33,7 @@ from orderwash.llm.frames import bounded, lists, table, text_or_empty
 MODEL_NAME = "piece_bpe_32k.model"
 MOST_WORDS = 200_000
 _UNIT = re.compile(r"\n| *[^ \n]+| +")
+_NEVER = float("-inf")
 _BLANK = "▁"  # how models write a blank
 
 
@@ -50,14 +52,16 @@ class PieceLattice:
         self.unknown = min((score for _, score in pieces.values()), default=0.0) - 10
         joined = {piece[i + 1] for piece in pieces for i in range(len(piece) - 1) if piece[i].isalpha()}
         #: Marks that no piece joins to a letter before them; they are always apart from their word.
-        self.marks = {mark: self.search(mark) for mark in ".," if mark not in joined}
-        self.known: dict[str, list[tuple[float, bytes]]] = {}
-        self.aside: dict[str, list[tuple[float, bytes]]] = {}
-        self.bytes_of = {i: piece.encode() for piece, (i, _) in pieces.items()}
-        self.bytes_of |= {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        self.marks = {mark: self.viterbi(mark) for mark in ".," if mark not in joined}
+        self.known: dict[str, tuple[float, bytes, float]] = {}
+        self.aside: dict[str, tuple[float, bytes, float]] = {}
+        bytes_of = {i: piece.encode() for piece, (i, _) in pieces.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        table = [bytes_of.get(i, b"") for i in range(max(bytes_of) + 1)]
+        self.piece_bytes, self.piece_lengths = np.frombuffer(b"".join(table), np.uint8), np.array([len(x) for x in table])
+        self.piece_starts = np.cumsum(self.piece_lengths) - self.piece_lengths
 
     def search(self, text: str) -> list[tuple[float, bytes]]:
-        """The best segmentations of a short text: score and packed ids, best first."""
+        """The ``n`` best segmentations of a short text: score and packed ids, best first."""
         n, pieces = len(text), self.pieces
         best, into = [0.0] * (n + 1), [[] for _ in range(n + 1)]
         for start in range(n):  # Viterbi, and for each end the edges that lead to it
@@ -73,57 +77,108 @@ class PieceLattice:
                 elif found is False:
                     break
             if not single:
-                raw = text[start].encode()
-                score = self.unknown * len(raw)
-                into[start + 1].append((here + score, start, score, b"".join([self.byte_pieces[b] for b in raw])))
-        found, heap = [], [(0.0, n, 0.0, b"")]
+                score, ids = self.raw(text[start])
+                into[start + 1].append((here + score, start, score, ids))
+        found, heap, step = [], [(0.0, 0, n, 0.0, None)], 0
         while heap and len(found) < self.n:  # A* from the end; what is left to do costs exactly ``best``
-            _, at, behind, path = heappop(heap)
+            _, _, at, behind, path = heappop(heap)
             if at == 0:
-                found.append((behind, path))
+                ids = []
+                while path:
+                    own, path = path
+                    ids.append(own)
+                found.append((behind, b"".join(ids)))
                 continue
             edges = into[at]
             if len(edges) > self.n:  # for the same rest of the text, each better edge has a better segmentation
                 edges = sorted(edges, reverse=True)[: self.n]
             for total, start, score, ids in edges:
-                heappush(heap, (-total - behind, start, behind + score, ids + path))
+                step += 1
+                heappush(heap, (-total - behind, step, start, behind + score, (ids, path)))
         return found
 
-    def word(self, text: str) -> list[tuple[float, bytes]]:
-        """The best segmentations of a word, remembered; full, the memory sets aside what it has and starts anew."""
+    def raw(self, char: str) -> tuple[float, bytes]:
+        """Score and packed ids of the bytes of a character that no piece covers."""
+        data = char.encode()
+        return self.unknown * len(data), b"".join([self.byte_pieces[b] for b in data])
+
+    def viterbi(self, text: str) -> tuple[float, bytes, float]:
+        """Score and packed ids of the best segmentation, and what the second best loses against it.
+
+        The second best first leaves the best one where it enters one of its
+        places by another edge, so the smallest such loss is that of the whole.
+        """
+        n, pieces = len(text), self.pieces
+        best, second, back = [_NEVER] * (n + 1), [_NEVER] * (n + 1), [None] * (n + 1)
+        best[0] = 0.0
+        for start in range(n):
+            here = best[start]
+            end = start + 1
+            found = pieces.get(text[start], False)
+            if not found:
+                edge = self.raw(text[start])
+            else:
+                edge = found
+            while True:
+                if edge:
+                    total = here + edge[0]
+                    if total > best[end]:
+                        second[end] = best[end]
+                        best[end] = total
+                        back[end] = start, edge[1]
+                    elif total > second[end]:
+                        second[end] = total
+                end += 1
+                if found is False or end > n:
+                    break
+                edge = found = pieces.get(text[start:end], False)
+        at, ids, loss = n, [], -_NEVER
+        while at:
+            loss = min(loss, best[at] - second[at])
+            at, own = back[at]
+            ids.append(own)
+        return best[n], b"".join(reversed(ids)), loss
+
+    def word(self, text: str) -> tuple[float, bytes, float]:
+        """What :meth:`viterbi` finds for a word, remembered; full, the memory sets aside what it has and starts anew."""
         found = self.known.get(text)
         if found is None:
             if text[-1] in self.marks and text[-2:-1].isalpha():
-                mark_score, mark_ids = self.marks[text[-1]][0]
-                return [(score + mark_score, ids + mark_ids) for score, ids in self.word(text[:-1])]
+                score, ids, loss = self.word(text[:-1])
+                mark_score, mark_ids, _ = self.marks[text[-1]]
+                return score + mark_score, ids + mark_ids, loss
             if len(self.known) >= MOST_WORDS:
                 self.aside, self.known = self.known, {}
-            found = self.known[text] = self.aside.get(text) or self.search(text)
+            found = self.known[text] = self.aside.get(text) or self.viterbi(text)
         return found
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of a text (fewer if it has fewer): score and packed ids, best first."""
         if not text:
             return [(0.0, b"")]
-        words = [self.word(unit) for unit in _UNIT.findall(" " + text)]
-        # only words with the least loss from best to second best can change in the n best
-        open_words = ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1)
-        choices = [(0.0, {})]
-        for _, i in nsmallest(self.n - 1, open_words):
-            choices = nsmallest(self.n, [(loss + words[i][0][0] - score, chosen | {i: k})
-                for loss, chosen in choices for k, (score, _) in enumerate(words[i])], key=lambda x: x[0])
-        total, ids = sum([w[0][0] for w in words]), [w[0][1] for w in words]
+        units = _UNIT.findall(" " + text)
+        known = self.known
+        words = [known.get(unit) or self.word(unit) for unit in units]
+        # only words with the least loss from best to second best can change in the n best, so only those are searched
+        searched, choices = {}, [(0.0, {})]
+        for loss, i in nsmallest(self.n - 1, zip([w[2] for w in words], range(len(words)), strict=True)):
+            if loss < -_NEVER:
+                searched[i] = found = self.search(units[i])
+                choices = nsmallest(self.n, [(lost + found[0][0] - score, chosen | {i: k})
+                    for lost, chosen in choices for k, (score, _) in enumerate(found)], key=lambda x: x[0])
+        total, ids = sum([w[0] for w in words]), [w[1] for w in words]
         out = []
-        for loss, chosen in choices:
-            own = ids.copy() if any(chosen.values()) else ids
+        for lost, chosen in choices:
             for i, k in chosen.items():
-                own[i] = words[i][k][1]
-            out.append((total - loss, b"".join(own)))
+                ids[i] = searched[i][k][1]
+            out.append((total - lost, b"".join(ids)))
         return out
 
-    def decode(self, ids: array) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation, without the blank that encoding puts before it."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode()
+        lengths = self.piece_lengths[ids]
+        shifts = self.piece_starts[ids] - (np.cumsum(lengths) - lengths)
+        return self.piece_bytes[np.arange(lengths.sum()) + np.repeat(shifts, lengths)].tobytes()[1:].decode()
 
 
 @lru_cache(maxsize=1)
@@ -153,7 +208,7 @@ def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
                     places.append(place)
                     scores.append(score)
                     packed.append(ids)
-                    restored.append(lattice.decode(array("i", ids)) == text)
+                    restored.append(lattice.decode(np.frombuffer(ids, np.int32)) == text)
             bounds = np.cumsum([0, *(len(x) // 4 for x in packed)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()),

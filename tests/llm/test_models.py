@@ -1,5 +1,6 @@
 import itertools
 import os
+import tracemalloc
 import random
 from array import array
 
@@ -40,6 +41,18 @@ def test_n_best_equals_all_segmentations():
         assert {lattice.decode(array("i", ids)) for _, ids in got} == {text}
 
 
+def test_a_long_text_without_blanks():
+    """What is held grows with the text, not with its square."""
+    vocabulary = {p: (i, -1.0 - i) for i, p in enumerate(["a", "b", "ab", "ba", " a"])}
+    lattice = pieces.PieceLattice(vocabulary, list(range(100, 356)))
+    text = "ab" * 30_000
+    tracemalloc.start()
+    best, second = lattice.encode(text)
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
+    assert best[0] > second[0] and lattice.decode(np.frombuffer(second[1], np.int32)) == text
+
+
 def test_encoding_restores_odd_texts(odd_docs, no_docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_NAME)
     got = pieces.encode_pieces(odd_docs, model)
