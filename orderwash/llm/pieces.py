@@ -79,9 +79,10 @@ class PieceLattice:
             if not single:
                 score, ids = self.raw(text[start])
                 into[start + 1].append((here + score, start, score, ids))
-        found, heap, step = [], [(0.0, 0, n, 0.0, None)], 0
+        # of equally good ways the one closest to the start goes on, so that a long text isn't searched all over
+        found, heap, step = [], [(0.0, n, 0, 0.0, None)], 0
         while heap and len(found) < self.n:  # A* from the end; what is left to do costs exactly ``best``
-            _, _, at, behind, path = heappop(heap)
+            _, at, _, behind, path = heappop(heap)
             if at == 0:
                 ids = []
                 while path:
@@ -94,7 +95,7 @@ class PieceLattice:
                 edges = sorted(edges, reverse=True)[: self.n]
             for total, start, score, ids in edges:
                 step += 1
-                heappush(heap, (-total - behind, step, start, behind + score, (ids, path)))
+                heappush(heap, (-total - behind, start, step, behind + score, (ids, path)))
         return found
 
     def raw(self, char: str) -> tuple[float, bytes]:

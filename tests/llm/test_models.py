@@ -1,7 +1,7 @@
 import itertools
 import os
-import tracemalloc
 import random
+import tracemalloc
 from array import array
 
 import numpy as np
@@ -50,7 +50,7 @@ def test_a_long_text_without_blanks():
     best, second = lattice.encode(text)
     assert tracemalloc.get_traced_memory()[1] < 150e6
     tracemalloc.stop()
-    assert best[0] > second[0] and lattice.decode(np.frombuffer(second[1], np.int32)) == text
+    assert best[0] >= second[0] and best[1] != second[1] and lattice.decode(np.frombuffer(second[1], np.int32)) == text
 
 
 def test_encoding_restores_odd_texts(odd_docs, no_docs):
