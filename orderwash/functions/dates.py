@@ -53,10 +53,11 @@ def date_key(c: Column) -> Column:
 
 def date_from_key(k: Column) -> Column:
     """The calendar date of a yyyyMMdd integer, null when it names no real date."""
-    return F.try_make_timestamp_ntz(
+    day = F.try_make_timestamp_ntz(
         (k / 10000).cast("int"), ((k / 100) % 100).cast("int"), (k % 100).cast("int"),
         F.lit(0), F.lit(0), F.lit(0),
     ).cast("date")
+    return F.when(k.between(1000_01_01, 9999_12_31), day)
 
 
 def iso_weekday(c: Column) -> Column:

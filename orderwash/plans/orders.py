@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 WEB_COLUMNS = ["ID", "INV", "PCODE", "DATE", "CATALOG", "QTY", "CUSTNUM", "ORIGEN"]
 CATALOG_COLUMNS = ["ID", "INV", "DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM", "ORIGEN"]
 INTEGRATED_COLUMNS = ["ID", "INV", "PCODE", "DATE", "CATALOG", "QTY", "CUSTNUM", "ORIGEN", "source_id"]
+# Catalog records that are equal in these are one order.
+CATALOG_FIELDS = ["INV", "DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM"]
 FIRST_SEEN = ["ID", "file_name", "line_no"]
 
 # Whole-value corrections of catalog categories, applied before counting.
@@ -73,10 +75,7 @@ def catalog_records(spark: SparkSession, folder: str, keep_text: bool = False) -
 def complete_web_records(spark: SparkSession, folder: str) -> DataFrame:
     """Web records with no empty field (an invalid but present date stays, as null)."""
     recs = web_records(spark, folder, keep_text=True)
-    full = F.lit(True)
-    for n in P.WEB.fields:
-        full = full & F.col(P.RAW_PREFIX + n).isNotNull()
-    return recs.filter(full).drop(*[P.RAW_PREFIX + n for n in P.WEB.fields])
+    return recs.filter(P.has_every_field(P.WEB)).drop(*[P.RAW_PREFIX + n for n in P.WEB.fields])
 
 
 # ---------------------------------------------------------------- cleaning
@@ -116,14 +115,18 @@ def catalog_code_and_category_steps(records: DataFrame, master: DataFrame | None
     return snap_categories(fixed, CATALOG_FREQUENT_ABOVE)
 
 
-def clean_catalog(records: DataFrame, master: DataFrame | None) -> DataFrame:
-    """Scheduled-job cleaning of catalog records (keeps file_name, line_no)."""
+def repaired_catalog(records: DataFrame, master: DataFrame | None) -> DataFrame:
+    """Catalog records with all values repaired, before equal ones are collapsed and incomplete ones dropped."""
     steps = catalog_code_and_category_steps(records, master)
     filled = cut_lineage(impute_by_group(steps, "CATALOG", "PCODE", "mode"))
-    repaired = repair_singletons(filled, "CUSTNUM", "INV", FIRST_SEEN, fallback="keep")
-    fields = ["INV", "DATE", "CATALOG", "PCODE", "QTY", "CUSTNUM"]
-    deduped = dedupe_ignoring(repaired, "ID", fields, FIRST_SEEN, carry=["file_name", "line_no"]).drop("copies")
-    complete = deduped.dropna(subset=["ID", *fields])
+    return repair_singletons(filled, "CUSTNUM", "INV", FIRST_SEEN, fallback="keep")
+
+
+def clean_catalog(records: DataFrame, master: DataFrame | None) -> DataFrame:
+    """Scheduled-job cleaning of catalog records (keeps file_name, line_no)."""
+    deduped = dedupe_ignoring(repaired_catalog(records, master), "ID", CATALOG_FIELDS, FIRST_SEEN,
+                              carry=["file_name", "line_no"]).drop("copies")
+    complete = deduped.dropna(subset=["ID", *CATALOG_FIELDS])
     return complete.withColumn("ORIGEN", F.lit("CATALOG")).select(*CATALOG_COLUMNS, "file_name", "line_no")
 
 

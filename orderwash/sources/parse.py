@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,6 +115,11 @@ def parse_records(lines: DataFrame, feed: Feed, keep_text: bool = False) -> Data
     return split.select(*cols)
 
 
+def has_every_field(feed: Feed) -> Column:
+    """Whether a record parsed with ``keep_text`` has text in all its fields, valid or not."""
+    return reduce(Column.__and__, [F.col(RAW_PREFIX + name).isNotNull() for name in feed.fields])
+
+
 def malformed_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Non-empty data lines that give no record, with the feed's name."""
     return (
