@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from orderwash.llm.frames import SPACE, partition_id, table, text_or_empty
+from orderwash.llm.frames import SPACE, partition_id, set_aside, table, text_or_empty
 from orderwash.session import cut_lineage
 
 #: White space that is not already one space.
@@ -121,6 +121,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, the one with the smallest doc_id; all columns stay as they are."""
+    docs, restored = set_aside(docs, "doc_id", "text")
     columns = docs.columns
 
     def openers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     starts = rows.where("starts_").select("sha_").distinct()
     earliest = rows.join(F.broadcast(starts), "sha_", "left_semi").groupBy("sha_").agg(F.min("part_").alias("earliest_"))
     return (rows.join(F.broadcast(earliest), "sha_", "left")
-        .where(F.col("part_") == F.coalesce("earliest_", "part_")).select(*columns))
+        .where(F.col("part_") == F.coalesce("earliest_", "part_")).select(*restored))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

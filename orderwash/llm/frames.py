@@ -23,6 +23,15 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with neutral names for all columns but ``used``, and the selection that brings the names back.
+
+    What an operator adds then can't clash with a column of the caller.
+    """
+    names = [name if name in used else f"other{i}" for i, name in enumerate(docs.columns)]
+    return docs.toDF(*names), [F.col(held).alias(name) for held, name in zip(names, docs.columns)]
+
+
 def partition_id() -> int:
     return TaskContext.get().partitionId()
 

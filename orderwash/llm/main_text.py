@@ -18,6 +18,7 @@ itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -63,14 +64,19 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Element("html", None)
+        self.open = Counter()
         self.doubtful = False
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
         """Leave the innermost open element of one of these kinds, unless one of ``stop`` is around it."""
-        node = self.at
+        if not any(self.open[tag] for tag in tags):
+            return
+        node, left = self.at, []
         while node.parent is not None and node.tag not in stop:
+            left.append(node.tag)
             if node.tag in tags:
                 self.at = node.parent
+                self.open.subtract(left)
                 return
             node = node.parent
 
@@ -98,14 +104,10 @@ class _Tree(HTMLParser):
         self.at.parts.append(node)
         if tag not in _VOID:
             self.at = node
+            self.open[tag] += 1
 
     def _within(self, tag: str) -> bool:
-        node = self.at
-        while node is not None:
-            if node.tag == tag:
-                return True
-            node = node.parent
-        return False
+        return self.open[tag] > 0
 
     def handle_endtag(self, tag):
         self._close({tag}, set())
@@ -169,18 +171,25 @@ def _readmit(root: _Element) -> None:
 
 def _score(root: _Element) -> list[_Element]:
     """Pass the points of all paragraphs upwards; the elements that got any."""
-    scored, todo = {}, [root]
+    scored, order, todo = {}, [], [root]
     while todo:
-        node = todo.pop()
+        order.append(node := todo.pop())
         todo += [part for part in node.parts if not isinstance(part, str) and not part.outside]
+    # below each element: characters, those in links, and commas
+    sizes: dict[int, tuple[int, int, int]] = {}
+    for node in reversed(order):
+        below = [(len(part.strip()), 0, part.count(",")) if isinstance(part, str) else sizes[id(part)]
+                 for part in node.parts if isinstance(part, str) or not part.outside]
+        length, linked, commas = map(sum, zip(*below)) if below else (0, 0, 0)
+        sizes[id(node)] = length, length if node.tag == "a" else linked, commas
+    for node in order:
         own = "".join(part if isinstance(part, str) else "" for part in node.parts).strip()
         if not (node.tag in _PARAGRAPHS or (own and node.tag in _BLOCKS)):
             continue
-        length = _length(node)
+        length, linked, commas = sizes[id(node)]
         if not length:
             continue
-        text = "".join(_text(node))
-        points = (min(length / 100, 3) + text.count(",") + (length >= 25)) * (1 - _length(node, links_only=True) / length)
+        points = (min(length / 100, 3) + commas + (length >= 25)) * (1 - linked / length)
         above, share = node.parent if node.tag in _PARAGRAPHS and node.parent else node, 1.0
         while above is not None and share > 0.2:
             above.points += points * share

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwash.llm.frames import table, text_or_empty, utf8
+from orderwash.llm.frames import set_aside, table, text_or_empty, utf8
 from orderwash.session import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -196,6 +196,6 @@ def weigh_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """``docs`` in the target mix: every document stays, those of scarce languages repeat."""
     mixed = rate_by_language(docs, labelled, targets or LANGUAGE_TARGETS, least=1.0)
-    columns = docs.columns
+    docs, restored = set_aside(docs, "doc_id", "text")
     return (docs.withColumn("copies_", copies(mixed["rate"], F.col("doc_id")))
-        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.greatest("copies_", F.lit(1))))).select(*columns))
+        .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.greatest("copies_", F.lit(1))))).select(*restored))

@@ -140,12 +140,17 @@ def score_texts(net: Network, data: np.ndarray, bounds: np.ndarray, most: int =
 
 
 def fit_quality(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Network:
-    """Fit on ``labelled`` (doc_id, text, quality), on a sample of at most ``rows`` rows."""
+    """Fit on ``labelled`` (doc_id, text, quality), on a sample of at most ``rows`` rows.
+
+    Without any labelled text, all documents score 0.5.
+    """
     sample = (labelled.where("quality is not null").select("doc_id", text_or_empty().cast("binary").alias("text"), "quality")
         .where(F.octet_length("text") <= SAMPLE_BYTES)
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).toArrow())
     if not sample.num_rows:
-        raise ValueError("there are no labelled texts to learn from")
+        untaught = Network.fresh(np.random.default_rng(0))
+        untaught.out[:] = 0
+        return untaught
     return fit(sample["text"].to_pylist(), sample["quality"].to_numpy().astype(np.float32))
 
 

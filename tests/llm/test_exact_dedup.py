@@ -47,3 +47,10 @@ def test_missing_ids_come_last(spark):
 def test_empty_table(no_docs):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
     assert exact_dedup.drop_exact_duplicates(no_docs).count() == 0
+
+
+def test_columns_named_like_marks_of_the_operator(spark):
+    rows = [(1, "a", 1, "x", None, 7), (2, "a", 2, "y", 4, 8), (3, "b", 3, None, 5, 9)]  # made up for the test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, part_ int, sha_ string, content_ int, lead_ int")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]

@@ -114,3 +114,18 @@ def test_copies_of_a_text_do_not_crowd_out_other_examples(spark, monkeypatch):
     for text, _ in rows[300:]:
         first, second = text[0].encode()
         assert model[first << 8 | second, 1] > model[:, 1].min()
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    rows = [(1, "aaa " * 9, "en", 5, "x"), (2, "bbb " * 9, "de", None, "y")]  # made-up languages
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies_ int, copy_ string")
+    mixed = mixing.mix_documents(docs, docs, {"en": 0.5, "de": 0.5})
+    assert mixed.columns == docs.columns and {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_quality_of_empty_tables(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert quality_model.score_documents(spark, str(tmp_path)).collect() == []
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    assert quality_model.drop_poor_documents(spark, docs, str(tmp_path)).count() == 2  # nothing is known against them

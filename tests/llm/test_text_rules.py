@@ -1,3 +1,5 @@
+import time
+
 from orderwash.llm import line_rules, main_text
 
 GOOD = " ".join(f"word{i}" for i in range(30)) + "."
@@ -74,3 +76,11 @@ def test_text_beside_the_best_container_stays():
     page = f"""<body><div><a href="/">Home</a> | <a href="/all">All our stories</a><div>{f"<p>{line}</p>" * 10}</div>
       Loose <b>words</b> between.<div><p>{line}</p></div><div><p><a href="x">{line}</a></p></div>The <i>end</i>.</div></body>"""
     assert main_text.main_text(page).split("\n") == [line] * 10 + ["Loose words between.", line, "The end."]
+
+
+def test_deeply_nested_markup_takes_time_in_proportion():
+    story = "Words of a story, deep inside."  # made up for the test
+    start = time.process_time()
+    for tag in ("div", "span"):
+        assert main_text.main_text(f"<{tag}>x " * 20_000 + f"<p>{story}</p>" + "</i>" * 20_000).endswith(story)
+    assert time.process_time() - start < 20  # with time growing by the square, it would be many minutes
