@@ -3,17 +3,16 @@
 ``similar_pairs`` returns every pair of strings whose similarity is at least a
 cutoff, without comparing all pairs.  A cutoff ``t`` allows at most
 ``d = la + lb - 2*ceil(t*(la+lb)/200)`` insertions and deletions between
-strings of lengths ``la`` and ``lb``, and Levenshtein distance never exceeds
-that.  Cutting one string into ``d + 1`` segments, one segment must then occur
-intact in the other, at a position bounded by the segment's index (the
-multi-match-aware window of Li et al., *Pass-Join*, PVLDB 2011).  Both sides
-emit ``(la, lb, segment, substring)`` keys and meet in an ordinary equi-join.
-Short segments are common, so the join also compares which characters both
-strings have once and twice: each insertion or deletion changes one of those
-marks at most, and a pair that differs in more than ``d`` never leaves the join.
-The surviving candidates are scored exactly.  The small plan of length pairs
-and segment layouts is computed on the driver from the sets of lengths
-present, which are bounded by the longest string, and broadcast.
+strings of lengths ``la`` and ``lb``.  The longer string is cut into ``d + 1``
+segments.  Some segment ``i`` is then free of edits and has exactly ``i`` of them
+before it, so it occurs intact in the shorter string, at one of few places (after
+the multi-match-aware window of Li et al., *Pass-Join*, PVLDB 2011).  Each
+distinct string is sent to the keys of its own segments and of those places,
+and strings that meet under a key are compared there: first the characters
+they have once and twice, then how often they have each, then their common
+subsequence.  Only similar pairs leave the task.  Long strings would need very
+many keys; there are few of them, so they are dealt into blocks, and each pair of
+blocks is compared as if it were a key.
 
 ``best_match`` finds, for each value, the best-scoring choice with a tie order,
 also below any cutoff.  Values and choices are dealt into blocks of bounded size,
@@ -23,37 +22,31 @@ choice of each value leaves it.  The work is one plan for any number of choices.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
-from orderwash.functions.similarity import ChoiceSet, lcs_udf, letter_marks, marks_apart, ratio_from_lcs
+from orderwash.functions.similarity import ChoiceSet, PairedTexts, ratio_from_lcs
 from orderwash.operators.relational import assign_ids, order_struct
 from orderwash.session import cut_lineage
+from orderwash.sources.tables import spread
 
 # Values and choices that one task scores against each other.
 VALUE_BLOCK = 1_000
 CHOICE_BLOCK = 4_000
 
-_SEG = ArrayType(StructType([
-    StructField("i", IntegerType()), StructField("p", IntegerType()), StructField("len", IntegerType()),
-]))
-_WIN = ArrayType(StructType([
-    StructField("i", IntegerType()), StructField("len", IntegerType()),
-    StructField("lo", IntegerType()), StructField("hi", IntegerType()),
-]))
-_PLAN = StructType([
-    StructField("la", IntegerType()), StructField("lb", IntegerType()),
-    StructField("left_segs", _SEG), StructField("left_wins", _WIN),
-    StructField("right_segs", _SEG), StructField("right_wins", _WIN),
-    StructField("whole", IntegerType()), StructField("d", IntegerType()),
-])
+# Longer strings are compared in blocks.
+LONGEST_CUT = 40
+# Rows that are compared at once, if no key has more, and pairs that are held at once.
+ROWS_AT_ONCE = 50_000
+PAIRS_AT_ONCE = 1 << 20
 
 
 def min_lcs(cutoff: float, la: int, lb: int) -> int:
@@ -74,62 +67,107 @@ def _layout(length: int, d: int) -> list[tuple[int, int, int]]:
     return segs
 
 
-def _windows(segs: list[tuple[int, int, int]], d: int, other: int, delta: int) -> list[tuple[int, int, int, int]]:
-    wins = []
-    for i, p, ln in segs:
-        lo = max(0, p - i, p + delta - (d - i))
-        hi = min(other - ln, p + i, p + delta + (d - i))
-        if lo <= hi:
-            wins.append((i, ln, lo, hi))
-    return wins
+def _allowed(cutoff: float, la: int, lb: int) -> int:
+    """Insertions and deletions that ``cutoff`` allows between strings of these lengths; -1 if their lengths differ too much."""
+    k = min_lcs(cutoff, la, lb)
+    return la + lb - 2 * k if k <= min(la, lb) else -1
 
 
-def length_plan(left_lengths: Sequence[int], right_lengths: Sequence[int], cutoff: float) -> list[tuple]:
-    """Rows of the segment plan for every feasible pair of lengths."""
-    rows = []
-    for la in sorted(set(left_lengths)):
-        for lb in sorted(set(right_lengths)):
-            if la == 0 and lb == 0:
-                rows.append((0, 0, [], [], [], [], 1, 0))
-                continue
-            k = min_lcs(cutoff, la, lb)
-            if k > min(la, lb):
-                continue
-            d = la + lb - 2 * k
-            # Cut the longer string when it can be cut: longer segments are
-            # rarer substrings, so fewer candidates meet.  The pigeonhole
-            # argument holds for either string.
-            if max(la, lb) >= d + 1:
-                seg_left = la >= lb
-            elif min(la, lb) >= d + 1:
-                seg_left = la < lb
-            else:
-                rows.append((la, lb, [], [], [], [], 1, d))
-                continue
-            if seg_left:
-                segs = _layout(la, d)
-                rows.append((la, lb, segs, [], [], _windows(segs, d, lb, lb - la), 0, d))
-            else:
-                segs = _layout(lb, d)
-                rows.append((la, lb, [], _windows(segs, d, la, la - lb), segs, [], 0, d))
-    return rows
-
-
-def _distinct_lengths(df: DataFrame, col: str) -> list[int]:
-    return [r[0] for r in df.select(F.length(col).alias("l")).distinct().collect()]
-
+class KeyPlan:
+    """Which keys a string of a given length is sent to, as the longer and as the shorter of a pair."""
 
-def _emit(df: DataFrame, segs: str, wins: str) -> tuple[DataFrame, DataFrame]:
-    """Join keys of one side: its own segments and its probe substrings, with id, text and marks."""
-    kept = ["_id", "_t", "_m", "la", "lb", "d"]
-    seg_rows = df.select(*kept, F.explode(segs).alias("_s")).select(
-        *kept, F.col("_s.i").alias("_i"), F.substring(F.col("_t"), F.col("_s.p") + 1, F.col("_s.len")).alias("_sub"),
-    )
-    win_rows = df.select(*kept, F.explode(wins).alias("_w")).select(
-        *kept, F.col("_w.i").alias("_i"), F.col("_w.len").alias("_len"),
-        F.explode(F.sequence(F.col("_w.lo"), F.col("_w.hi"))).alias("_q"),
-    ).select(*kept, "_i", F.substring(F.col("_t"), F.col("_q") + 1, F.col("_len")).alias("_sub"))
-    return seg_rows, win_rows
+    def __init__(self, counts: dict[int, int], cutoff: float):
+        """``counts`` tells how many strings there are of each length."""
+        self.cutoff = cutoff
+        self.segments, self.places = {}, {n: [] for n in counts}
+        self.as_longer, self.as_shorter = set(), set()  # lengths compared in blocks
+        for lb in counts:
+            edits = {la: _allowed(cutoff, la, lb) for la in counts if la <= lb}
+            edits = {la: d for la, d in edits.items() if d >= 0}
+            most = max(edits.values())
+            if most >= lb or lb > LONGEST_CUT:
+                self.as_longer.add(lb)
+                self.as_shorter |= edits.keys()
+                continue
+            self.segments[lb] = _layout(lb, most)
+            for la, d in edits.items():
+                self.places[la] += [
+                    (lb, i, p + shift, ln) for i, p, ln in self.segments[lb] for shift in range(-i, i + 1, 2)
+                    if abs(la - lb - shift) <= d - i and 0 <= p + shift <= la - ln
+                ]
+        self.blocks = 1 + sum(counts[n] for n in self.as_longer | self.as_shorter) // CHOICE_BLOCK
+
+    def keys(self, text: str) -> tuple[set[str], set[str]]:
+        """Keys of a string as the longer and as the shorter of a pair."""
+        n = len(text)
+        longer = {f"{n} {i} {text[p:p + ln]}" for i, p, ln in self.segments.get(n, ())}
+        shorter = {f"{lb} {i} {text[q:q + ln]}" for lb, i, q, ln in self.places[n]}
+        if n in self.as_longer or n in self.as_shorter:
+            own = crc32(text.encode()) % self.blocks
+            if n in self.as_longer:
+                longer |= {f"{own}/{other}" for other in range(self.blocks)}
+            if n in self.as_shorter:
+                shorter |= {f"{other}/{own}" for other in range(self.blocks)}
+        return longer, shorter
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each string and key: key, longer, text."""
+        for whole in batches:
+            for start in range(0, len(whole), 2_000):
+                column = whole.column(0).slice(start, 2_000)
+                keys, longer, rows = [], [], []
+                for row, text in enumerate(column.to_pylist()):
+                    for role, found in zip((True, False), self.keys(text)):
+                        keys += found
+                        longer += [role] * len(found)
+                        rows += [row] * len(found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys, pa.string()), pa.array(longer, pa.bool_()), column.take(pa.array(rows, pa.int64()))],
+                    ["key", "longer", "text"])
+
+
+def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by key in tables of about ``ROWS_AT_ONCE`` that hold all rows of their keys."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= ROWS_AT_ONCE and held[0].column("key")[0] != batch.column("key")[-1]:
+            rows = pa.Table.from_batches(held)
+            end = int(np.searchsorted(rows.column("key").to_numpy(), batch.column("key")[-1].as_py()))
+            yield rows.slice(0, end)
+            held = rows.slice(end).combine_chunks().to_batches()
+            n -= end
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def _meetings(keys: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings meet: starts of the shorter ones of a key, starts of the longer ones behind them, and ends."""
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ends = np.r_[starts[1:], len(keys)]
+    middles = ends - np.add.reduceat(longer.astype(np.int64), starts)
+    both = (middles > starts) & (ends > middles)
+    return starts[both], middles[both], ends[both]
+
+
+def _similar_of_keys(batches: Iterator[pa.RecordBatch], cutoff: float) -> Iterator[pa.RecordBatch]:
+    """Pairs of different strings that meet under a key and are similar: a, b (a < b) and the length of their LCS."""
+    for rows in _whole_keys(batches):
+        starts, middles, ends = _meetings(rows.column("key").to_numpy(), rows.column("longer").to_numpy())
+        if not len(starts):
+            continue
+        # only strings that meet others are prepared
+        sizes = ends - starts
+        first = np.cumsum(sizes) - sizes
+        kept = np.arange(sizes.sum()) + np.repeat(starts - first, sizes)
+        texts = PairedTexts(rows.column("text").take(pa.array(kept)).to_pylist(), cutoff)
+        found = set()
+        for i, j in texts.meet(first, first + middles - starts, first + sizes, PAIRS_AT_ONCE):
+            for a, b, lcs in texts.similar(i, j):
+                found.add((a, b, lcs) if a < b else (b, a, lcs))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["a", "b", "lcs"])
 
 
 def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
@@ -143,65 +181,25 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     ``ordered_self_join`` (left and right being the same table) only pairs
     with ``left_id < right_id`` are returned.
     """
-    spark = left.sparkSession
-    def side_of(df: DataFrame, name: str, text: str) -> DataFrame:
-        found = df.select(F.col(name).alias("_id"), F.col(text).alias("_t")).filter(F.col("_t").isNotNull())
-        return found.withColumn("_m", letter_marks(F.col("_t")))
-
-    lefts, rights = side_of(left, left_id, left_text), side_of(right, right_id, right_text)
-    l_lengths = _distinct_lengths(lefts, "_t")
-    r_lengths = l_lengths if ordered_self_join else _distinct_lengths(rights, "_t")
-    plan_rows = length_plan(l_lengths, r_lengths, cutoff)
-    if ordered_self_join:
-        # Each unordered pair is found once, from its shorter (or equal) side.
-        plan_rows = [r for r in plan_rows if r[0] <= r[1]]
-    empty = StructType([StructField(left_id, left.schema[left_id].dataType),
-                        StructField(right_id, right.schema[right_id].dataType),
-                        StructField("score", DoubleType())])
-    if not plan_rows:
-        return spark.createDataFrame([], empty)
-    plan = F.broadcast(spark.createDataFrame(plan_rows, _PLAN))
-
-    lp = lefts.withColumn("la", F.length("_t").cast("int")).join(plan, "la")
-    rp = rights.withColumn("lb", F.length("_t").cast("int")).join(plan, "lb")
-    l_seg, l_win = _emit(lp.filter("whole = 0"), "left_segs", "left_wins")
-    r_seg, r_win = _emit(rp.filter("whole = 0"), "right_segs", "right_wins")
-    keys = ["la", "lb", "d", "_i", "_sub"]
-
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.withColumnsRenamed({"_id": tag + "id", "_t": tag + "t", "_m": tag + "m"})
-
-    def meet(a: DataFrame, b: DataFrame, on: list[str]) -> DataFrame:
-        return a.join(b, on).filter(marks_apart(F.col("_lm"), F.col("_rm")) <= F.col("d"))
-
-    by_left = meet(side(l_seg, "_l"), side(r_win, "_r"), keys)
-    by_right = meet(side(r_seg, "_r"), side(l_win, "_l"), keys)
-    # Length pairs too short to cut (only at very low cutoffs) meet on lengths alone.
-    short = ["_id", "_t", "_m", "la", "lb", "d"]
-    whole = meet(side(lp.filter("whole = 1").select(*short), "_l"), side(rp.filter("whole = 1").select(*short), "_r"),
-                 ["la", "lb", "d"])
-    cols = ["_lid", "_lt", "_rid", "_rt"]
-    cands = by_left.select(*cols).unionByName(by_right.select(*cols)).unionByName(whole.select(*cols))
+    lefts = left.select(F.col(left_id), F.col(left_text).alias("a")).filter(F.col("a").isNotNull())
+    rights = right.select(F.col(right_id), F.col(right_text).alias("b")).filter(F.col("b").isNotNull())
+    held = lefts.select("a") if ordered_self_join else lefts.select("a").union(rights.select("b"))
+    texts = cut_lineage(held.groupBy("a").agg(F.count(F.lit(1)).alias("n")))
+    counts = dict(texts.groupBy(F.length("a")).count().collect())
+    plan = KeyPlan(counts, cutoff)
+    sent = spread(texts.select("a")).mapInArrow(plan.send, "key string, longer boolean, text string")
+    close = cut_lineage(
+        sent.select(F.xxhash64("key").alias("key"), "longer", "text")
+        .repartition("key").sortWithinPartitions("key", "longer")
+        .mapInArrow(lambda batches: _similar_of_keys(batches, cutoff), "a string, b string, lcs long")
+        .distinct())
+    score = ratio_from_lcs(F.col("lcs"), F.length("a"), F.length("b")).alias("score")
+    equal = texts.filter("n > 1").select("a", F.col("a").alias("b"), F.lit(100.0).alias("score"))
+    pairs = close.select("a", "b", score).union(close.select("b", "a", score)).union(equal)
+    found = pairs.join(lefts, "a").join(rights, "b")
     if ordered_self_join:
-        swap = F.col("_lid") > F.col("_rid")
-        cands = cands.filter(F.col("_lid") != F.col("_rid")).select(
-            F.when(swap, F.col("_rid")).otherwise(F.col("_lid")).alias("_lid"),
-            F.when(swap, F.col("_rt")).otherwise(F.col("_lt")).alias("_lt"),
-            F.when(swap, F.col("_lid")).otherwise(F.col("_rid")).alias("_rid"),
-            F.when(swap, F.col("_lt")).otherwise(F.col("_rt")).alias("_rt"),
-        )
-    cands = cands.dropDuplicates(["_lid", "_rid"])
-    scored = (
-        cands.withColumn("_lcs", lcs_udf(F.col("_lt"), F.col("_rt")))
-        .withColumn("_la", F.length("_lt"))
-        .withColumn("_lb", F.length("_rt"))
-    )
-    total = F.col("_la") + F.col("_lb")
-    keep = (total == 0) | (F.lit(200) * F.col("_lcs") >= F.lit(float(cutoff)) * total)
-    return scored.filter(keep).select(
-        F.col("_lid").alias(left_id), F.col("_rid").alias(right_id),
-        ratio_from_lcs(F.col("_lcs"), F.col("_la"), F.col("_lb")).alias("score"),
-    )
+        found = found.filter(F.col(left_id) < F.col(right_id))
+    return found.select(left_id, right_id, "score")
 
 
 def _best_of_block(values: pd.DataFrame, choices: pd.DataFrame) -> pd.DataFrame:

@@ -50,6 +50,24 @@ def test_similar_pairs_self_join_once_per_pair(spark):
     assert got == want
 
 
+def test_similar_pairs_of_long_and_crowded_strings(spark):
+    rng = random.Random(3)
+    crowd = ["Marlowe " + "".join(rng.choices("abcdefgh", k=6)) for _ in range(150)]
+    words = ["".join(rng.choices("abcdefghijklmnop ", k=rng.randrange(25, 100))) for _ in range(25)]
+    changed = ["".join(c for c in w if rng.random() > 0.1) for w in words for _ in range(3)]
+    texts = crowd + words + changed + words[:3] + ["a\0b", "a\0bc", "", ""]
+    df = spark.createDataFrame(list(enumerate(texts)), "lid int, ls string")
+    pairs = similar_pairs(df, df.select(F.col("lid").alias("rid"), F.col("ls").alias("rs")), 85, ordered_self_join=True)
+    got = sorted((r.lid, r.rid) for r in pairs.collect())
+    assert got == [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts) if i < j and score_ok(a, b, 85)]
+
+
+def test_a_string_is_sent_to_few_keys():
+    plan = fuzzy.KeyPlan(dict.fromkeys(range(1, 100), 10), 85)
+    assert sum(map(len, plan.keys("Anna B. Marlowe"))) <= 50
+    assert sum(map(len, plan.keys("Anna B. Marlowe " * 5))) <= 50
+
+
 def sequential_leaders(order, edges):
     nbrs = {n: set() for n in order}
     for a, b in edges:
