@@ -96,3 +96,21 @@ def test_lcs_vectorised_batch():
     b = ["".join(rng.choice("xyz") for _ in range(rng.randint(0, 70))) for _ in range(400)]
     got = similarity.lcs_lengths(a, b)
     assert [int(x) for x in got] == [textbook_lcs(x, y) for x, y in zip(a, b)]
+
+
+def test_best_choice_scores_few_choices():
+    pick = random.Random(5)
+    choices = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randrange(8, 16))) for _ in range(1_000)]
+    scored = []
+
+    class Counted(similarity.ChoiceSet):
+        def lcs(self, value, among=None):
+            scored.append(len(self.texts) if among is None else len(among))
+            return super().lcs(value, among)
+
+    values = [c[1:] + "x" for c in choices[:20]] + ["", "a\0b", "x" * 70]
+    for value, (score, place) in zip(values, Counted([*choices, "", "a\0b"]).best(values)):
+        ratios = [200 * similarity.lcs_python(value, c) / max(1, len(value) + len(c)) if value or c else 100.0
+                  for c in [*choices, "", "a\0b"]]
+        assert (score, place) == (max(ratios), ratios.index(max(ratios)))
+    assert sum(scored[:40]) < 20 * 150
