@@ -34,8 +34,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The best segmentation of each document."""
-    return pieces.encode_pieces(docs, pieces.default_model(), n=1).drop("place")
+    """The best segmentations of each document, a row each."""
+    return pieces.encode_pieces(docs, pieces.default_model())
 
 
 STAGES = [

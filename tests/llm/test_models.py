@@ -7,6 +7,7 @@ from array import array
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from orderwash.llm import mixing, pieces, quality_model
 
 
@@ -61,6 +62,12 @@ def test_encoding_restores_odd_texts(odd_docs, no_docs):
     assert pieces.encode_pieces(no_docs, model).count() == 0
 
 
+def test_pipeline_keeps_the_second_best_segmentation(spark):
+    docs = spark.createDataFrame([(1, "a made up text"), (2, None)], "doc_id long, text string")
+    got = corpus_pipeline.encode(spark, docs, "").select("doc_id", "place").collect()
+    assert sorted(map(tuple, got)) == [(1, 0), (1, 1), (2, 0)]
+
+
 def test_rates_meet_the_targets(spark, no_docs):
     pick = random.Random(4)
     letters = {"en": "abcde", "de": "fghij"}  # made-up languages
