@@ -302,8 +302,8 @@ class PairedTexts(MarkedTexts):
             near = self._near(i, j)
             yield i[near], j[near]
 
-    def similar(self, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[str, str, int]]:
-        """Those of the pairs of rows that are similar but not equal, with the length of their LCS; ``i`` has the shorter ones."""
+    def similar(self, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Those of the pairs of rows that are similar or equal, with the length of their LCS; ``i`` has the shorter ones."""
         for start in range(0, len(i), 20_000):
             a, b = i[start : start + 20_000], j[start : start + 20_000]
             total = self.lens[a] + self.lens[b]
@@ -314,7 +314,5 @@ class PairedTexts(MarkedTexts):
             lcs[plain] = lcs_of_codes(self.codes[a[plain]], self.lens[a[plain]], self.codes[b[plain]])
             for k in np.flatnonzero(~plain):
                 lcs[k] = lcs_python(self.texts[a[k]], self.texts[b[k]])
-            for k in np.flatnonzero(lcs >= need):
-                x, y = self.texts[a[k]], self.texts[b[k]]
-                if x != y:
-                    yield x, y, int(lcs[k])
+            found = lcs >= need
+            yield a[found], b[found], lcs[found]

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwash.functions.similarity import token_sort
-from orderwash.operators.clustering import greedy_leaders
-from orderwash.operators.fuzzy import best_match, similar_pairs
+from orderwash.operators.clustering import claimed
+from orderwash.operators.fuzzy import best_match, similar_pairs, similar_texts
 from orderwash.session import cut_lineage
 from orderwash.operators.relational import (
+    assign_ids,
     conflicting_groups,
     group_mode,
     group_most_common,
@@ -208,11 +209,20 @@ def cluster_names(records: DataFrame, col: str, order_by: Sequence[str | Column]
 
     Names are walked longest first, ties by first appearance; a name not yet
     claimed leads and claims every unclaimed name at similarity >= cutoff.
+
+    Names of the same sorted words resemble the same names, so they all get the
+    leader of the first of them.  Similar names can be far more than names; they
+    are kept as pairs of places in the walk.
     """
-    names = cut_lineage(distinct_names(records, col, order_by))
-    nodes = names.select("name", F.struct(-F.length("name"), F.col("first")).alias("order"))
-    edges = name_pairs(names, cutoff).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
-    return greedy_leaders(nodes, edges, node="name", order="order")
+    names = cut_lineage(distinct_names(records, col, order_by).withColumn("text", token_sort(F.col("name"))))
+    walk = names.groupBy("text").agg(F.min(F.struct(-F.length("name"), F.col("first"), F.col("name"))).alias("_first"))
+    walk = cut_lineage(assign_ids(walk, ["_first"], name="place").select("place", "text", F.col("_first.name").alias("name")))
+    pairs = similar_texts(walk, cutoff, label="place")
+    claims = claimed(pairs.select(F.col("b").alias("later"), F.col("a").alias("earlier"), F.col("a").alias("order")))
+    leaders = claims.join(walk.select(F.col("place").alias("leader"), F.col("name").alias("_leader")), "leader")
+    found = walk.join(leaders.select(F.col("later").alias("place"), "_leader"), "place", "left").select(
+        "text", F.coalesce("_leader", "name").alias("leader"))
+    return names.join(found, "text").select("name", "leader")
 
 
 def invoice_winners(records: DataFrame, col: str, group: str, order_by: Sequence[str | Column]) -> DataFrame:

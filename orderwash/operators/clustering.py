@@ -37,17 +37,24 @@ def greedy_leaders(nodes: DataFrame, edges: DataFrame, node: str = "name", order
         .filter(F.col("_oy") < F.col("_ox"))
         .select("_x", "_y", "_oy")
     )
-    live, members = earlier.select("_x", "_y"), []
+    claims = claimed(earlier.select(F.col("_x").alias("later"), F.col("_y").alias("earlier"), F.col("_oy").alias("order")))
+    return keyed.join(claims.withColumnRenamed("later", "_n"), "_n", "left").select(
+        F.col("_n").alias(node), F.coalesce("leader", "_n").alias("leader")
+    )
+
+
+def claimed(edges: DataFrame) -> DataFrame:
+    """``(later, leader)`` for every node that a leader claims.
+
+    ``edges`` holds each pair of similar nodes once: later, earlier and order,
+    the earlier one's place in the walk.
+    """
+    live, members = edges.select(F.col("later").alias("_x"), F.col("earlier").alias("_y")), []
     while not live.isEmpty():  # the earliest name with an edge makes a member every round
         waiting = live.select(F.col("_x").alias("_y")).distinct()
         found = cut_lineage(live.join(waiting, "_y", "left_anti").select("_x").distinct())
         members.append(found)
         live = cut_lineage(live.join(found, "_x", "left_anti").join(found.withColumnRenamed("_x", "_y"), "_y", "left_anti"))
-    leaders = both.select(F.col("_x").alias("_y")).distinct()
     if members:
-        leaders = leaders.join(reduce(DataFrame.union, members).withColumnRenamed("_x", "_y"), "_y", "left_anti")
-    claims = earlier.join(leaders, "_y").groupBy("_x").agg(F.min_by("_y", "_oy").alias("_leader"))
-    out = keyed.join(claims.withColumnRenamed("_x", "_n"), "_n", "left").select(
-        F.col("_n").alias(node), F.coalesce("_leader", "_n").alias("leader")
-    )
-    return out
+        edges = edges.join(reduce(DataFrame.union, members).withColumnRenamed("_x", "earlier"), "earlier", "left_anti")
+    return edges.groupBy("later").agg(F.min_by("earlier", "order").alias("leader"))

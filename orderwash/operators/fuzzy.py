@@ -111,19 +111,19 @@ class KeyPlan:
         return longer, shorter
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each string and key: key, longer, text."""
+        """A row for each string and key: key, longer and the columns of the string's row."""
         for whole in batches:
             for start in range(0, len(whole), 2_000):
-                column = whole.column(0).slice(start, 2_000)
+                part = whole.slice(start, 2_000)
                 keys, longer, rows = [], [], []
-                for row, text in enumerate(column.to_pylist()):
+                for row, text in enumerate(part.column("text").to_pylist()):
                     for role, found in zip((True, False), self.keys(text)):
                         keys += found
                         longer += [role] * len(found)
                         rows += [row] * len(found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.string()), pa.array(longer, pa.bool_()), column.take(pa.array(rows, pa.int64()))],
-                    ["key", "longer", "text"])
+                    [pa.array(keys, pa.string()), pa.array(longer, pa.bool_()), *part.take(pa.array(rows, pa.int64())).columns],
+                    ["key", "longer", *part.schema.names])
 
 
 def _whole_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -151,8 +151,8 @@ def _meetings(keys: np.ndarray, longer: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts[both], middles[both], ends[both]
 
 
-def _similar_of_keys(batches: Iterator[pa.RecordBatch], cutoff: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of different strings that meet under a key and are similar: a, b (a < b) and the length of their LCS."""
+def _similar_of_keys(batches: Iterator[pa.RecordBatch], cutoff: float, label: str) -> Iterator[pa.RecordBatch]:
+    """Labels of different strings that meet under a key and are similar: a, b (a < b) and the length of their LCS."""
     for rows in _whole_keys(batches):
         starts, middles, ends = _meetings(rows.column("key").to_numpy(), rows.column("longer").to_numpy())
         if not len(starts):
@@ -161,15 +161,36 @@ def _similar_of_keys(batches: Iterator[pa.RecordBatch], cutoff: float) -> Iterat
         sizes = ends - starts
         first = np.cumsum(sizes) - sizes
         kept = np.arange(sizes.sum()) + np.repeat(starts - first, sizes)
-        texts = PairedTexts(rows.column("text").take(pa.array(kept)).to_pylist(), cutoff)
+        rows = rows.take(pa.array(kept))
+        texts, labels = PairedTexts(rows.column("text").to_pylist(), cutoff), rows.column(label).to_numpy()
         found = set()
         for i, j in texts.meet(first, first + middles - starts, first + sizes, PAIRS_AT_ONCE):
-            for a, b, lcs in texts.similar(i, j):
-                found.add((a, b, lcs) if a < b else (b, a, lcs))
+            for x, y, lcs in texts.similar(i, j):
+                a, b = labels[x], labels[y]
+                found.update((a, b, n) if a < b else (b, a, n) for a, b, n in zip(a.tolist(), b.tolist(), lcs.tolist()) if a != b)
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["a", "b", "lcs"])
 
 
+def similar_texts(texts: DataFrame, cutoff: float, label: str = "text") -> DataFrame:
+    """Pairs of different strings with similarity at least ``cutoff``: a, b (a < b) and the length of their LCS.
+
+    ``texts`` has a ``text`` column without nulls and repeats.  a and b are the
+    strings or, to move less where there are many pairs, another unique
+    ``label`` of them.
+    """
+    texts = texts.select(*{"text": 0, label: 0})
+    plan = KeyPlan(dict(texts.groupBy(F.length("text")).count().collect()), cutoff)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in texts.schema)
+    kind = texts.schema[label].dataType.simpleString()
+    return cut_lineage(
+        spread(texts).mapInArrow(plan.send, f"key string, longer boolean, {columns}")
+        .withColumn("key", F.xxhash64("key"))
+        .repartition("key").sortWithinPartitions("key", "longer")
+        .mapInArrow(lambda batches: _similar_of_keys(batches, cutoff, label), f"a {kind}, b {kind}, lcs long")
+        .distinct())
+
+
 def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
                   left_id: str = "lid", left_text: str = "ls",
                   right_id: str = "rid", right_text: str = "rs",
@@ -185,14 +206,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, cutoff: float,
     rights = right.select(F.col(right_id), F.col(right_text).alias("b")).filter(F.col("b").isNotNull())
     held = lefts.select("a") if ordered_self_join else lefts.select("a").union(rights.select("b"))
     texts = cut_lineage(held.groupBy("a").agg(F.count(F.lit(1)).alias("n")))
-    counts = dict(texts.groupBy(F.length("a")).count().collect())
-    plan = KeyPlan(counts, cutoff)
-    sent = spread(texts.select("a")).mapInArrow(plan.send, "key string, longer boolean, text string")
-    close = cut_lineage(
-        sent.select(F.xxhash64("key").alias("key"), "longer", "text")
-        .repartition("key").sortWithinPartitions("key", "longer")
-        .mapInArrow(lambda batches: _similar_of_keys(batches, cutoff), "a string, b string, lcs long")
-        .distinct())
+    close = similar_texts(texts.select(F.col("a").alias("text")), cutoff)
     score = ratio_from_lcs(F.col("lcs"), F.length("a"), F.length("b")).alias("score")
     equal = texts.filter("n > 1").select("a", F.col("a").alias("b"), F.lit(100.0).alias("score"))
     pairs = close.select("a", "b", score).union(close.select("b", "a", score)).union(equal)

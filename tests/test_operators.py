@@ -102,6 +102,19 @@ def recs(spark, rows, schema):
     return spark.createDataFrame(rows, schema)
 
 
+def test_similar_names_are_kept_as_pairs_of_places(spark):
+    pick = random.Random(5)  # the names are made up for the test
+    names = sorted({"".join(pick.choices("aaab", k=pick.randrange(13, 15))) for _ in range(80)}, key=lambda n: (-len(n), n))
+    pairs = [(j, i) for i, a in enumerate(names) for j, b in enumerate(names[:i]) if score_ok(a, b, 85)]
+    texts = spark.createDataFrame(list(enumerate(names)), "place long, text string")
+    found = fuzzy.similar_texts(texts, 85, label="place")
+    assert found.dtypes == [("a", "bigint"), ("b", "bigint"), ("lcs", "bigint")]
+    assert sorted((r.a, r.b) for r in found.collect()) == sorted(pairs)
+    df = spark.createDataFrame(list(enumerate(names)), "ID long, CUSTNUM string")
+    got = {r.name: r.leader for r in C.cluster_names(df, "CUSTNUM", ["ID"]).collect()}
+    assert got == sequential_leaders(names, [(names[a], names[b]) for a, b in pairs])
+
+
 def test_cluster_names_is_not_transitive(spark):
     # Made-up customer names for the test.
     rows = [(1, 1, "Anna Marlowes"), (2, 1, "Anna Marlow"), (3, 1, "Ann Marlo")]
